@@ -26,4 +26,4 @@ def day_start(expr: str) -> str:
 def genre_list(col: str) -> str:
     """Trimmed, non-empty '|' items; [] for NULL and '(no genres listed)'."""
     return (f"(CASE WHEN {col} IS NULL OR trim({col}) = '(no genres listed)' THEN []::VARCHAR[] "
-            f"ELSE list_filter(list_transform(string_split({col}, '|'), x -> trim(x)), x -> x <> '') END)")
+            f"ELSE list_filter(list_transform(string_split({col}, '|'), lambda x: trim(x)), lambda x: x <> '') END)")
