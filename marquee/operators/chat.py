@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,6 @@ def generate_responses(prompts: DataFrame, generator=None) -> DataFrame:
     if generator is None:
         return prompts.withColumn("response", F.lit(DEFAULT_RESPONSE))
 
-    import pandas as pd
-
     @F.pandas_udf("string")
     def generate(prompt: pd.Series) -> pd.Series:
         return pd.Series(list(generator(prompt.fillna("").tolist())))
