@@ -281,3 +281,23 @@ __all__ = [
     "movie_rating_popularity", "user_profile_summary", "members_activity_segments",
     "recent_events", "ratings_from_events", "with_event_time", "as_date",
 ]
+
+
+def latest_pair_ratings(ratings: DataFrame) -> DataFrame:
+    """One rating per (user, movie): the latest by timestamp (NULL timestamps
+    last); a tie goes to the higher rating."""
+    r = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    best = F.max(F.struct(F.col("timestamp").isNotNull().alias("a"), F.col("timestamp").alias("b"),
+                          F.col("rating").isNotNull().alias("c"), F.col("rating").alias("d")))
+    return r.groupBy("user_id", "movie_id").agg(best.alias("_l")).select(
+        "user_id", "movie_id", F.col("_l.d").alias("rating"), F.col("_l.b").alias("rating_timestamp"))
+
+
+def stored_pair_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The keyed pair table: interaction columns and the latest rating of each
+    (user, movie), full-outer matched; both sides are keyed aggregates."""
+    inter = user_movie_interactions(events)
+    latest = latest_pair_ratings(ratings)
+    return inter.join(latest, ["user_id", "movie_id"], "full").select(
+        "user_id", "movie_id", "interaction_count", "view_count", "last_interaction",
+        "rating", "rating_timestamp")
