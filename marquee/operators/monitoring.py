@@ -21,7 +21,7 @@ def inference_metrics(requests: DataFrame) -> DataFrame:
         F.max("latency_ms").alias("max_latency_ms"))
 
 
-def approx_distinct_users_per_movie(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_movie(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per (movie, UTC day).  Sketches are
     merged map-side, so a blockbuster costs one sketch per task, not its users."""
     t = parse_event_time("event_timestamp")
