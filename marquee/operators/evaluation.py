@@ -201,3 +201,24 @@ def model_drift(runs: DataFrame, predictions: DataFrame, threshold: float = 4.0,
     base_f1 = F.max(F.when(F.col("side") == "baseline", F.col("f1"))).over(w)
     cur_f1 = F.max(F.when(F.col("side") == "current", F.col("f1"))).over(w)
     return m.withColumn("drifted", F.coalesce((base_f1 - cur_f1) > F.lit(tolerance), F.lit(False)))
+
+
+def prediction_drift(runs: DataFrame, predictions: DataFrame, buckets: int = 64) -> DataFrame:
+    """Shift of the prediction distribution between the earliest and the latest
+    FINISHED run, without using targets: KS and Wasserstein-1 over the baseline
+    standard deviation on non-NaN predictions (repeats count)."""
+    from marquee.operators.drift import drift_numeric
+
+    finished = runs.where(F.col("status") == "FINISHED")
+    ids = finished.agg(F.min(F.struct("started_at", "run_id")).alias("b"),
+                       F.max(F.struct("started_at", "run_id")).alias("c")).select(
+        F.col("b.run_id").alias("baseline_run_id"), F.col("c.run_id").alias("current_run_id"))
+    p = predictions.where(F.col("prediction").isNotNull() & ~F.isnan("prediction")).select(
+        "run_id", F.col("prediction").cast("double").alias("prediction"))
+    base = p.join(F.broadcast(ids.select(F.col("baseline_run_id").alias("run_id"))), "run_id",
+                  "left_semi").withColumn("_side", F.lit("baseline"))
+    cur = p.join(F.broadcast(ids.select(F.col("current_run_id").alias("run_id"))), "run_id",
+                 "left_semi").withColumn("_side", F.lit("current"))
+    stats = drift_numeric(base.unionByName(cur), {"prediction": "numerical"}, buckets)
+    return ids.withColumn("_k", F.lit(0)).join(stats.withColumn("_k", F.lit(0)), "_k").select(
+        "baseline_run_id", "current_run_id", "ks", "wasserstein", "drifted")

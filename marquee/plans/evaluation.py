@@ -56,6 +56,10 @@ def model_drift(spark: SparkSession, root: str, threshold: float = 4.0,
     return ops.model_drift(_runs(spark, root), _preds(spark, root), threshold, tolerance)
 
 
+def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
+    return ops.prediction_drift(_runs(spark, root), _preds(spark, root))
+
+
 _USABLE = """(SELECT * FROM run_predictions
   WHERE rating IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(prediction))"""
 _ERR = "(CAST(prediction AS DOUBLE) - CAST(rating AS DOUBLE))"
@@ -159,3 +163,26 @@ SELECT side, run_id, n, accuracy, precision, recall, f1,
                 - max(f1) FILTER (WHERE side = 'current') OVER () > 0.05, false) AS drifted
 FROM g
 """
+
+PREDICTION_DRIFT_SQL = """
+WITH f AS (SELECT * FROM training_runs WHERE status = 'FINISHED'),
+b AS (SELECT run_id FROM f ORDER BY started_at, run_id LIMIT 1),
+c AS (SELECT run_id FROM f ORDER BY started_at DESC, run_id DESC LIMIT 1),
+l AS (SELECT 'baseline' AS side, CAST(prediction AS DOUBLE) AS x FROM run_predictions
+      WHERE run_id = (SELECT run_id FROM b) AND prediction IS NOT NULL AND NOT isnan(prediction)
+      UNION ALL
+      SELECT 'current', CAST(prediction AS DOUBLE) FROM run_predictions
+      WHERE run_id = (SELECT run_id FROM c) AND prediction IS NOT NULL AND NOT isnan(prediction)),
+cnt AS (SELECT x, count(*) FILTER (WHERE side = 'baseline') AS nb,
+               count(*) FILTER (WHERE side = 'current') AS nc FROM l GROUP BY x),
+w AS (SELECT *, sum(nb) OVER (ORDER BY x) AS cb, sum(nc) OVER (ORDER BY x) AS cc,
+             sum(nb) OVER () AS tb, sum(nc) OVER () AS tc, lead(x) OVER (ORDER BY x) AS nx FROM cnt),
+g AS (SELECT max(abs(cb / tb - cc / tc)) AS ks,
+             sum(coalesce(abs(cb / tb - cc / tc) * (nx - x), 0)) AS raw FROM w),
+sd AS (SELECT stddev_samp(x) AS sd FROM l WHERE side = 'baseline')
+SELECT (SELECT run_id FROM b) AS baseline_run_id, (SELECT run_id FROM c) AS current_run_id,
+       CAST(ks AS DOUBLE) AS ks,
+       CASE WHEN sd.sd IS NULL OR sd.sd = 0 THEN raw ELSE raw / sd.sd END AS wasserstein,
+       CASE WHEN sd.sd IS NULL OR sd.sd = 0 THEN raw > 0 ELSE raw / sd.sd >= 0.1 END AS drifted
+FROM g, sd
+"""

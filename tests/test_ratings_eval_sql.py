@@ -24,3 +24,10 @@ def test_job_matches_sql(spark, module, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(module, name)(spark, root), duck(root), sql, f"{name}@{folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_prediction_drift_matches_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(evaluation.prediction_drift(spark, root), duck(root),
+                       evaluation.PREDICTION_DRIFT_SQL, f"prediction_drift@{folder}")
