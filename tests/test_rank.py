@@ -21,3 +21,20 @@ def test_als_normalize_by_hand(spark):
     df = spark.createDataFrame([(-2.0,), (0.0,), (0.5,), (4.2,), (None,), (float("nan"),)], "p double")
     got = [r[0] for r in df.select(als_normalize("p")).collect()]
     assert got == [0.0, 0.5, 0.75, 1.0, 0.5, 0.5]
+
+
+def test_rank_by_range_equals_row_number_with_one_hot_group(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from marquee.operators.windows import rank_by_range
+
+    # One group holds most rows; scores repeat so the id must break ties.
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(7)).otherwise(F.col("id") % 50).alias("g"),
+        (F.col("id") % 13).cast("double").alias("s"), F.col("id").alias("m"))
+    order = [F.col("s").desc(), F.col("m").asc()]
+    got = {(r.g, r.m): r.rank for r in rank_by_range(df, "g", order, partitions=16).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {(r.g, r.m): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
