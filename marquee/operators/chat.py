@@ -86,6 +86,9 @@ def generate_responses(prompts: DataFrame, generator=None) -> DataFrame:
     batches of prompts inside the tasks."""
     if generator is None:
         return prompts.withColumn("response", F.lit(DEFAULT_RESPONSE))
+    from marquee.session import ship_package
+
+    ship_package(prompts.sparkSession)
 
     @F.pandas_udf("string")
     def generate(prompt: pd.Series) -> pd.Series:
