@@ -21,6 +21,11 @@ def usable(predictions: DataFrame) -> DataFrame:
                              & ~F.isnan("prediction"))
 
 
+def relevant_ratings(ratings: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """Held-out rows that count as relevant: rating at least ``threshold``."""
+    return ratings.where(F.col("rating") >= threshold)
+
+
 def _err() -> Column:
     return F.col("prediction").cast("double") - F.col("rating").cast("double")
 
@@ -59,7 +64,7 @@ def precision_at_k_by_run(predictions: DataFrame, k: int = 10, threshold: float
     recs = top_k_rows(scored, ["run_id", "user_id"], k,
                       [F.col("prediction").desc(), F.col("movie_id").asc()]) \
         .select("run_id", "user_id", "movie_id")
-    relevant = (predictions.where(F.col("rating") >= threshold)
+    relevant = (relevant_ratings(predictions, threshold)
                 .groupBy("run_id", "user_id", "movie_id").agg(F.count(F.lit(1)).alias("_m")))
     per_run = (recs.join(relevant, ["run_id", "user_id", "movie_id"], "left")
                .groupBy("run_id").agg(F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("hits"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import features as ops
 from marquee.plans.sqlparts import event_time, utc_date
+from marquee.session import new_work_dir
+from marquee.sources.store import upsert_table
 from marquee.sources.tables import read_table
 
 AS_OF = ops.DEFAULT_AS_OF
@@ -19,9 +21,13 @@ def user_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.user_rating_stats(read_table(spark, root, "ratings"))
 
 
-def user_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return ops.user_features(read_table(spark, root, "raw_events"),
-                             read_table(spark, root, "ratings"), as_of)
+def user_features(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """Compute the user feature table, check user_id is unique and upsert it into
+    ``<store>/user_features`` (a new snapshot); returns the stored table."""
+    store = store or new_work_dir(spark, "feature_store")
+    df = ops.user_features(read_table(spark, root, "raw_events"),
+                           read_table(spark, root, "ratings"), as_of)
+    return upsert_table(spark, f"{store}/user_features", df, ["user_id"])
 
 
 def user_movie_interactions(spark: SparkSession, root: str) -> DataFrame:
@@ -54,10 +60,14 @@ def movie_content(spark: SparkSession, root: str) -> DataFrame:
     return ops.movie_content(read_table(spark, root, "movies"))
 
 
-def movie_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return ops.movie_features(read_table(spark, root, "raw_events"),
-                              read_table(spark, root, "ratings"),
-                              read_table(spark, root, "movies"), as_of)
+def movie_features(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None) -> DataFrame:
+    """Compute the movie feature table, check movie_id is unique and upsert it
+    into ``<store>/movie_features`` (a new snapshot); returns the stored table."""
+    store = store or new_work_dir(spark, "feature_store")
+    df = ops.movie_features(read_table(spark, root, "raw_events"),
+                            read_table(spark, root, "ratings"),
+                            read_table(spark, root, "movies"), as_of)
+    return upsert_table(spark, f"{store}/movie_features", df, ["movie_id"])
 
 
 def user_genre_profile(spark: SparkSession, root: str) -> DataFrame:

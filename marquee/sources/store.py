@@ -10,6 +10,7 @@ works on local disks and on shared cluster storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,5 +80,12 @@ def upsert_table(spark: SparkSession, table: str, updates: DataFrame, keys) -> D
     else:
         kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    assert_unique(merged, keys)
-    return spark.read.parquet(write_snapshot(spark, merged, table))
+    # The key check and the write read the same rows; keep them (spilling to
+    # disk as needed) so the upstream work runs once.
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assert_unique(merged, keys)
+        path = write_snapshot(spark, merged, table)
+    finally:
+        merged.unpersist()
+    return spark.read.parquet(path)
