@@ -29,9 +29,7 @@ def parse_event_time(text) -> Column:
     """Event time text -> timestamp (read as UTC), NULL unless it is a valid
     instant in the accepted format."""
     s = _col(text)
-    canonical = F.concat(
-        F.regexp_extract(s, EVENT_TIME_PATTERN, 1), F.lit("T"),
-        F.regexp_extract(s, EVENT_TIME_PATTERN, 2), F.lit("Z"))
+    canonical = F.regexp_replace(s, EVENT_TIME_PATTERN, "$1T$2Z")
     return F.when(s.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp"))
 
 
