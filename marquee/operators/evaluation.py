@@ -208,7 +208,7 @@ def model_drift(runs: DataFrame, predictions: DataFrame, threshold: float = 4.0,
     return m.withColumn("drifted", F.coalesce((base_f1 - cur_f1) > F.lit(tolerance), F.lit(False)))
 
 
-def prediction_drift(runs: DataFrame, predictions: DataFrame, buckets: int = 64) -> DataFrame:
+def prediction_drift(runs: DataFrame, predictions: DataFrame, buckets: int | None = None) -> DataFrame:
     """Shift of the prediction distribution between the earliest and the latest
     FINISHED run, without using targets: KS and Wasserstein-1 over the baseline
     standard deviation on non-NaN predictions (repeats count)."""

@@ -27,6 +27,25 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    Shuffles start wide (three partitions per core) and adaptive execution
+    coalesces them to about 256 MB each; scans split files at 256 MB; a join
+    side is broadcast only when its measured size is under 64 MB; skewed join
+    partitions (over 512 MB and five times the median) are split; streaming
+    state lives in RocksDB with changelog checkpoints."""
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "marquee",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
