@@ -227,3 +227,20 @@ def prediction_drift(runs: DataFrame, predictions: DataFrame, buckets: int | Non
     stats = drift_numeric(base.unionByName(cur), {"prediction": "numerical"}, buckets)
     return ids.withColumn("_k", F.lit(0)).join(stats.withColumn("_k", F.lit(0)), "_k").select(
         "baseline_run_id", "current_run_id", "ks", "wasserstein", "drifted")
+
+
+def run_leaderboard(runs: DataFrame, predictions: DataFrame, k: int = 10,
+                    threshold: float = 4.0) -> DataFrame:
+    """Every tracked run with its parameters and held-out metrics (RMSE, MAE,
+    usable rows, precision at k); metrics are NULL for runs without usable
+    predictions.  Ordered views are left to the reader."""
+    errors = usable(predictions).groupBy("run_id").agg(*error_metrics())
+    prec = precision_at_k_by_run(predictions, k, threshold).select(
+        "run_id", F.col("precision_at_k").alias(f"precision_at_{k}"))
+    params = F.col("params")
+    return (runs.join(errors, "run_id", "left").join(prec, "run_id", "left")
+            .select("run_id", "run_name", "status", "started_at",
+                    params["rank"].try_cast("int").alias("rank"),
+                    params["maxIter"].try_cast("int").alias("max_iter"),
+                    params["regParam"].try_cast("double").alias("reg_param"),
+                    "n", "rmse", "mae", f"precision_at_{k}"))

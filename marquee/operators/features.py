@@ -301,3 +301,26 @@ def stored_pair_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
     return inter.join(latest, ["user_id", "movie_id"], "full").select(
         "user_id", "movie_id", "interaction_count", "view_count", "last_interaction",
         "rating", "rating_timestamp")
+
+
+def genre_weekly_activity(events: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per ISO week (UTC, Monday start) and catalog genre (split on '|' as stored):
+    events on the genre's movies and their distinct users.  Events are counted
+    per movie first, so the genre explode multiplies keyed rows, not raw events."""
+    from marquee.functions.time import floor_to
+
+    t = parse_event_time("event_timestamp")
+    ev = (events.where(F.col("movie_id").isNotNull())
+          .select("movie_id", "user_id", floor_to(t, "week").alias("week_start"))
+          .where(F.col("week_start").isNotNull()))
+    genres = movies.where(F.col("genres").isNotNull()).select(
+        "movie_id", F.explode(F.array_distinct(genre_array("genres"))).alias("genre"))
+    per_movie = ev.groupBy("week_start", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_movie.join(genres, "movie_id").groupBy("week_start", "genre").agg(
+        F.sum("_n").alias("events"))
+    users = (ev.where(F.col("user_id").isNotNull()).select("week_start", "movie_id", "user_id")
+             .join(genres, "movie_id").groupBy("week_start", "genre")
+             .agg(F.count_distinct("user_id").alias("users")))
+    return counts.join(users, ["week_start", "genre"], "left").select(
+        "week_start", "genre", F.col("events").cast("long").alias("events"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"))

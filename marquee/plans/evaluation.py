@@ -56,6 +56,10 @@ def model_drift(spark: SparkSession, root: str, threshold: float = 4.0,
     return ops.model_drift(_runs(spark, root), _preds(spark, root), threshold, tolerance)
 
 
+def run_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ops.run_leaderboard(_runs(spark, root), _preds(spark, root), k)
+
+
 def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     return ops.prediction_drift(_runs(spark, root), _preds(spark, root))
 
@@ -186,3 +190,14 @@ SELECT (SELECT run_id FROM b) AS baseline_run_id, (SELECT run_id FROM c) AS curr
        CASE WHEN sd.sd IS NULL OR sd.sd = 0 THEN raw > 0 ELSE raw / sd.sd >= 0.1 END AS drifted
 FROM g, sd
 """
+
+RUN_LEADERBOARD_SQL = f"""
+WITH e AS (SELECT run_id, count(*) AS n, avg(abs({_ERR})) AS mae, sqrt(avg({_ERR} * {_ERR})) AS rmse
+           FROM {_USABLE} GROUP BY run_id),
+p AS ({PRECISION_AT_K_BY_RUN_SQL})
+SELECT t.run_id, t.run_name, t.status, t.started_at,
+       TRY_CAST(t.params['rank'] AS INTEGER) AS rank, TRY_CAST(t.params['maxIter'] AS INTEGER) AS max_iter,
+       TRY_CAST(t.params['regParam'] AS DOUBLE) AS reg_param, e.n, e.rmse, e.mae,
+       p.precision_at_k AS precision_at_10
+FROM training_runs t LEFT JOIN e ON t.run_id = e.run_id LEFT JOIN p ON t.run_id = p.run_id
+"""

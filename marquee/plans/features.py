@@ -94,6 +94,11 @@ def recent_events(spark: SparkSession, root: str, as_of=AS_OF, days: int = 7) ->
     return ops.recent_events(read_table(spark, root, "raw_events"), as_of, days)
 
 
+def genre_weekly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return ops.genre_weekly_activity(read_table(spark, root, "raw_events"),
+                                     read_table(spark, root, "movies"))
+
+
 def ratings_from_events(spark: SparkSession, root: str) -> DataFrame:
     return ops.ratings_from_events(read_table(spark, root, "raw_events"))
 
@@ -243,3 +248,12 @@ WITH e AS (
 SELECT user_id, movie_id, CAST(arg_max(v, (t, v)) AS FLOAT) AS rating, max(t) AS "timestamp"
 FROM e WHERE t IS NOT NULL GROUP BY user_id, movie_id
 """
+
+GENRE_WEEKLY_ACTIVITY_SQL = f"""
+WITH e AS (SELECT movie_id, user_id, {_ET} AS t FROM raw_events WHERE movie_id IS NOT NULL),
+w AS (SELECT movie_id, user_id, timezone('UTC', date_trunc('week', timezone('UTC', t))) AS week_start
+      FROM e WHERE t IS NOT NULL),
+g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL)
+SELECT w.week_start, g.genre, count(*) AS events, count(DISTINCT w.user_id) AS users
+FROM w JOIN g ON w.movie_id = g.movie_id GROUP BY ALL
+"""

@@ -25,3 +25,10 @@ def test_feature_job_matches_sql(spark, name, folder):
     con = duck(root)
     sql = getattr(jobs, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(jobs, name)(spark, root), con, sql, f"{name}@{folder}")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_genre_weekly_activity_matches_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(jobs.genre_weekly_activity(spark, root), duck(root),
+                       jobs.GENRE_WEEKLY_ACTIVITY_SQL, f"genre_weekly_activity@{folder}")

@@ -31,3 +31,10 @@ def test_prediction_drift_matches_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(evaluation.prediction_drift(spark, root), duck(root),
                        evaluation.PREDICTION_DRIFT_SQL, f"prediction_drift@{folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_leaderboard_matches_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_matches_sql(evaluation.run_leaderboard(spark, root), duck(root),
+                       evaluation.RUN_LEADERBOARD_SQL, f"run_leaderboard@{folder}")
