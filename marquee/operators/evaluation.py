@@ -96,12 +96,18 @@ def quality_gate(runs: DataFrame, predictions: DataFrame, max_rmse: float = 1.0)
                     F.coalesce(F.col("rmse") < F.lit(max_rmse), F.lit(False)).alias("passed")))
 
 
+def best_run_choice(runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row whose struct ``b`` (rmse, run_id, run_name) is the FINISHED run with
+    the lowest RMSE, ties by smaller run_id; ``b`` is NULL without candidates."""
+    finished = runs.where(F.col("status") == "FINISHED").select("run_id", "run_name")
+    cand = finished.join(rating_rmse(predictions), "run_id")
+    return cand.agg(F.min(F.struct("rmse", "run_id", "run_name")).alias("b"))
+
+
 def best_run(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """The FINISHED run with the lowest RMSE (ties by smaller run_id); no row when
     no finished run has usable predictions."""
-    finished = runs.where(F.col("status") == "FINISHED").select("run_id", "run_name")
-    cand = finished.join(rating_rmse(predictions), "run_id")
-    best = cand.agg(F.min(F.struct("rmse", "run_id", "run_name")).alias("b"))
+    best = best_run_choice(runs, predictions)
     return best.where(F.col("b").isNotNull()).select("b.run_id", "b.run_name", "b.rmse")
 
 

@@ -64,7 +64,7 @@ def daily_model_cycle(spark: SparkSession, root: str, out: str | None = None,
     runs = read_table(spark, root, "training_runs").unionByName(new_runs)
     preds = read_table(spark, root, "run_predictions").unionByName(new_preds)
     gate = eval_ops.quality_gate(runs, preds, max_rmse)
-    best = eval_ops.best_run(runs, preds)
+    best = eval_ops.best_run_choice(runs, preds)
     cc = eval_ops.champion_challenger(runs, preds)
     snaps = read_table(spark, root, "user_feature_snapshots")
     roles = drift_ops.column_roles(snaps, exclude=(DATE_COL,))
@@ -72,15 +72,13 @@ def daily_model_cycle(spark: SparkSession, root: str, out: str | None = None,
     report = drift_ops.require_both_sides(sides, drift_ops.drift_report(
         drift_ops.drift_numeric(sides, roles), drift_ops.drift_categorical(sides, roles)))
     counts = {name: df.agg(F.count(F.lit(1)).alias(f"{name}_rows")) for name, df in tables.items()}
+    # Every part below is a single-row aggregate; a constant key lines them up.
     k = F.lit(0).alias("_k")
     parts = [
         trained.select(k, F.col("run_name").alias("trained_run_name"),
                        F.col("rmse").alias("trained_rmse")),
         gate.select(k, F.col("run_id").alias("gate_run_id"), F.col("passed").alias("gate_passed")),
-        best.select(F.col("run_id").alias("best_run_id"), F.col("rmse").alias("best_rmse"))
-            .unionByName(spark.createDataFrame([(None, None)], "best_run_id string, best_rmse double"))
-            .agg(F.first("best_run_id", ignorenulls=True).alias("best_run_id"),
-                 F.first("best_rmse", ignorenulls=True).alias("best_rmse")).select(k, "*"),
+        best.select(k, F.col("b.run_id").alias("best_run_id"), F.col("b.rmse").alias("best_rmse")),
         cc.select(k, "champion_run_id", "challenger_run_id", "promote"),
         report.select(k, "drift_score", "has_drift"),
         *[c.select(k, "*") for c in counts.values()],

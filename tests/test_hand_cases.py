@@ -124,3 +124,38 @@ def test_gate_on_empty_runs_is_an_error(spark):
                                   "prediction float, timestamp timestamp")
     with pytest.raises(Exception, match="runs table is empty"):
         evaluation.quality_gate(runs, p).collect()
+
+
+def test_snapshot_load_by_suffix(spark, tmp_path):
+    from marquee.sources.tables import snapshot_load
+
+    csv = tmp_path / "snap.csv"
+    csv.write_text("user_id,avg_rating\n1,3.5\n2,\n")
+    got = snapshot_load(spark, str(csv))
+    assert dict(got.dtypes) == {"user_id": "int", "avg_rating": "double"}
+    spark.createDataFrame([(1, 2.0)], "a long, b double").write.parquet(str(tmp_path / "p"))
+    assert snapshot_load(spark, str(tmp_path / "p")).count() == 1
+
+
+def test_import_rejects_with_reasons(spark, tmp_path):
+    from marquee.plans.ratings import dataset_import
+
+    root = tmp_path / "data"
+    ts = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(1, 1, 4.0, ts), (1, 1, 4.0, ts), (2, None, 3.0, ts), (3, 1, 45.0, ts),
+                           (4, 1, None, ts), (5, 1, 0.5, None)], RATINGS) \
+        .write.parquet(str(root / "ratings.parquet"))
+    spark.createDataFrame([(1, " A ", "Drama | Comedy|", 1999), (2, "B", None, 2000), (2, "C", None, 2001),
+                           (3, "D", "(no genres listed)", None)],
+                          "movie_id long, title string, genres string, year int") \
+        .write.parquet(str(root / "movies.parquet"))
+    out = str(tmp_path / "out")
+    accepted = dataset_import(spark, str(root), out=out)
+    assert accepted.count() == 2
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/ratings_rejected").collect())
+    assert reasons == ["null_movie_id", "null_rating", "null_timestamp", "rating_out_of_range"]
+    movies = {r.movie_id: r for r in spark.read.parquet(f"{out}/movies").collect()}
+    assert set(movies) == {1, 3}
+    assert movies[1].title == "A" and movies[1].genres == ["Drama", "Comedy"] and movies[3].genres == []
+    dup = spark.read.parquet(f"{out}/movies_rejected").collect()
+    assert sorted(r.reason for r in dup) == ["duplicate_movie_id", "duplicate_movie_id"]
