@@ -23,8 +23,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def snapshots(spark: SparkSession, table: str) -> list[str]:
-    """Complete snapshot folders of a table, oldest first."""
+def _versions(spark: SparkSession, table: str, complete_only: bool) -> list[str]:
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -32,11 +31,17 @@ def snapshots(spark: SparkSession, table: str) -> list[str]:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if not complete_only or fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(name)
     return [f"{table.rstrip('/')}/{n}" for n in sorted(out)]
 
 
+def snapshots(spark: SparkSession, table: str) -> list[str]:
+    """Complete snapshot folders of a table, oldest first.  A folder without the
+    success marker (a write that died) is never read."""
+    return _versions(spark, table, complete_only=True)
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     found = snapshots(spark, table)
     return found[-1] if found else None
@@ -62,7 +67,9 @@ def assert_unique(df: DataFrame, keys) -> None:
 
 def write_snapshot(spark: SparkSession, df: DataFrame, table: str) -> str:
     """Write ``df`` as the next snapshot of ``table`` and return its path."""
-    found = snapshots(spark, table)
+    # Number past every version folder, complete or not, so a retry after a
+    # failed write never collides with the leftover folder.
+    found = _versions(spark, table, complete_only=False)
     nxt = int(found[-1].rsplit("/", 1)[1][1:]) + 1 if found else 1
     path = f"{table.rstrip('/')}/{_PREFIX}{nxt:06d}"
     df.write.mode("errorifexists").parquet(path)

@@ -41,3 +41,14 @@ def test_daily_cycle_summary(spark, tmp_path):
     assert r.gate_run_id is not None and isinstance(r.gate_passed, bool)
     assert r.user_features_rows > 0 and r.movie_features_rows > 0 and r.user_movie_features_rows > 0
     assert r.deploy == (r.gate_passed and r.promote)
+
+
+def test_failed_snapshot_is_skipped(spark, tmp_path):
+    from marquee.sources.store import upsert_table
+
+    table = tmp_path / "t"
+    upsert_table(spark, str(table), spark.createDataFrame([(1, "a")], "k long, v string"), ["k"])
+    (table / "v000002").mkdir()  # a write that died before its success marker
+    got = upsert_table(spark, str(table), spark.createDataFrame([(2, "b")], "k long, v string"), ["k"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (2, "b")]
+    assert [p.rsplit("/", 1)[1] for p in snapshots(spark, str(table))] == ["v000001", "v000003"]
