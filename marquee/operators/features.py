@@ -118,9 +118,14 @@ def user_movie_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
     Written as ``ratings LEFT JOIN interactions`` plus the interaction pairs no
     rating has, instead of one full outer join: the left join lets adaptive
     execution split a hot pair's ratings across tasks, and the anti join runs
-    on keyed tables only.
+    on keyed tables only.  The per-pair interaction table feeds both branches,
+    so it is computed once and kept as a checkpoint (the event log is scanned
+    and aggregated a single time).
     """
-    inter = user_movie_interactions(events)
+    from marquee.session import work_root
+
+    work_root(events.sparkSession)
+    inter = user_movie_interactions(events).checkpoint(eager=True)
     rated = (ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
              .select("user_id", "movie_id", "rating", F.col("timestamp").alias("rating_timestamp")))
     with_ratings = rated.join(inter, ["user_id", "movie_id"], "left")
