@@ -122,10 +122,9 @@ def user_movie_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
     so it is computed once and kept as a checkpoint (the event log is scanned
     and aggregated a single time).
     """
-    from marquee.session import work_root
+    from marquee.session import cut_lineage
 
-    work_root(events.sparkSession)
-    inter = user_movie_interactions(events).checkpoint(eager=True)
+    inter = cut_lineage(user_movie_interactions(events))
     rated = (ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
              .select("user_id", "movie_id", "rating", F.col("timestamp").alias("rating_timestamp")))
     with_ratings = rated.join(inter, ["user_id", "movie_id"], "left")

@@ -11,7 +11,7 @@ from marquee.operators.retrieval import movie_index
 from marquee.plans.lookups import CHAT_INTENTS_SQL, USER_CONTEXT_SQL
 from marquee.plans.retrieval import MOVIE_INDEX_BUILD_SQL
 from marquee.plans.sqlparts import hashed_counts, unit
-from marquee.session import work_root
+from marquee.session import cut_lineage
 from marquee.sources.tables import read_table
 
 
@@ -23,14 +23,13 @@ def _parts(spark: SparkSession, root: str):
     """User context, intents, hits and movie context for the chat requests with a
     user.  User context and hits feed several outputs, so each is computed once
     and kept as a checkpoint in the session's checkpoint folder."""
-    work_root(spark)
     t = _tables(spark, root)
-    users = lookups.user_context(t["api_requests"], t["raw_events"], t["ratings"],
-                                 t["movies"]).checkpoint(eager=True)
+    users = cut_lineage(lookups.user_context(t["api_requests"], t["raw_events"], t["ratings"],
+                                             t["movies"]))
     intents = ops.chat_intents(t["api_requests"]).join(
         users.select("request_id"), "request_id", "left_semi")
     index = movie_index(t["movies"])
-    hits = ops.chat_hits(intents, index).checkpoint(eager=True)
+    hits = cut_lineage(ops.chat_hits(intents, index))
     movie_ctx = index.select("movie_id", "title", "genres")
     return t, users, intents, hits, movie_ctx
 

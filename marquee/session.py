@@ -125,3 +125,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Compute ``df`` once and return it backed by a reliable checkpoint in the
+    session's checkpoint folder.
+
+    The rows are kept (memory, then disk) while the checkpoint is written, so
+    the plan runs once rather than once to count and again to write; the kept
+    copy is released afterwards.  Used where a result feeds several later steps
+    or must not be recomputed differently after a lost executor."""
+    from pyspark import StorageLevel
+
+    work_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
