@@ -138,6 +138,8 @@ def score_quality(docs: DataFrame, text: str = "text", limits: QualityLimits = Q
     odd_words = (F.col("n_words") >= limits.min_words_for_language) & (
         F.col("word_distance") > limits.max_word_distance)
     df = df.withColumn("kept", ~F.col("base_failed") & ~odd_characters & ~odd_words)
+    # A filter on the result would be pushed below each step and repeat its work; it stops at the generator.
+    df = df.select("_row", F.inline(F.array(F.struct(*ADDED))))
     return df.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c not in ADDED), *ADDED)
 
 
