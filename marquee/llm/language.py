@@ -52,7 +52,7 @@ class ByteNetwork:
         # Shorter filters end in zeros, so one matrix product serves all widths.
         kernel = np.concatenate([np.concatenate([f, np.zeros((longest - len(f), *f.shape[1:]), f.dtype)])
                                  for f in self.filters], 2).reshape(longest * EMBEDDING, -1)
-        seen = self.embedding[windows].reshape(len(windows), -1)
+        seen = np.take(self.embedding, windows, axis=0).reshape(len(windows), -1)
         runs = np.lib.stride_tricks.sliding_window_view(seen, longest * EMBEDDING, 1)[:, ::EMBEDDING]
         answers = (runs.reshape(-1, longest * EMBEDDING) @ kernel).reshape(len(windows), places_n, -1)
         where = np.split(answers.argmax(1), len(WIDTHS), 1) if places else []
