@@ -24,12 +24,12 @@ from pyspark.sql import types as T
 from marquee.session import ship_package
 
 #: Words a worker remembers; rarer ones beyond it are encoded each time they occur.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 ROWS_AT_ONCE = 1024
 #: A sentence mark after a letter always starts a new unit, so it can be looked up apart from the word.
 MARK_AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[.,;:!?|])")
 
-_KNOWN: dict[int, dict[bytes, bytes]] = {}
+_KNOWN: dict[int, dict[str, bytes]] = {}
 
 
 def vocabulary_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -41,25 +41,29 @@ class WordEncoder:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, vocabulary: str):
+        # Spark already runs a task on each core; more threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known = _KNOWN.setdefault(hash(vocabulary), {})
 
-    def ids_of(self, words: list[bytes]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: array("I", e.ids).tobytes() for w, e in zip(new, encoded)}
-        if len(self.known) + len(ids) <= REMEMBERED_WORDS:
-            self.known.update(ids)
-        return [self.known.get(w) or ids.get(w, b"") for w in words]
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        ids = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        encoded = self.tokenizer.encode_batch([words[i] for i in new], add_special_tokens=False)
+        for i, e in zip(new, encoded):
+            ids[i] = array("I", e.ids).tobytes()
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known.update((words[i], ids[i]) for i in new)
+        return ids
 
     def encode(self, texts: list[bytes]) -> pa.Array:
         """The ids of each text, as a binary array."""
         marked = pa.array([MARK_AFTER_LETTER.sub(b" ", text.lower()) for text in texts], pa.large_binary())
         split = pc.ascii_split_whitespace(marked.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
-        ids = self.ids_of([w.encode() for w in words.dictionary.to_pylist()])
+        ids = self.ids_of(words.dictionary.to_pylist())
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first = np.cumsum(size) - size
         which = words.indices.to_numpy()
