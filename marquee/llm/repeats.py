@@ -164,15 +164,28 @@ def _earlier(stretches: list[bytes], first: np.ndarray) -> np.ndarray:
         later = documents > documents.min()
         if later.any():
             found.append(np.stack([owner[later], offset[later], offset[later] + length], 1))
-    return np.concatenate(found)
+    return _joined(np.concatenate(found))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _joined(cuts: np.ndarray) -> np.ndarray:
+    """Overlapping and touching cuts of a stretch as one, in order."""
+    if not len(cuts):
+        return cuts
+    span = int(cuts[:, 2].max()) + 2
+    start, end = cuts[:, 0] * span + cuts[:, 1], cuts[:, 0] * span + cuts[:, 2]
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
+    last = end[np.append(new[1:], len(end)) - 1]
+    return np.stack([start[new] // span, start[new] % span, last - start[new] // span * span], 1)
+
+
+def remove_repeats(docs: DataFrame, keep: bool = True) -> DataFrame:
     """Cut every passage that also occurs in a document with a smaller ``doc_id``.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returned: ``doc_id, n_bytes,
-    n_removed, n_spans`` (separate cuts), ``kept_sha256`` and ``kept`` (the bytes
-    that remain).  A byte goes if any ``SHORTEST`` bytes around it start in an
+    n_removed, n_spans`` (separate cuts), ``kept_sha256`` and, if ``keep``, ``kept``
+    (the bytes that remain).  A byte goes if any ``SHORTEST`` bytes around it start in an
     earlier document as well.  NULL texts are empty; NULL ids come last; rows with
     equal ids don't count as earlier than each other."""
     spark = docs.sparkSession
@@ -230,7 +243,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for w, f in zip(which, firsts):
             np.minimum.at(first, w, f)
         cuts = _earlier(list(numbers), first)
-        cuts = cuts[np.argsort(cuts[:, 0], kind="stable")]
         out = []
         for w, f in zip(which, firsts):
             # Only the chunk with a stretch's first document needs the cuts inside it.
@@ -267,7 +279,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             lost = gone[a:b]
             rest = found.data[a:b][~lost].tobytes()
             out.append((b - a, b - a - len(rest), int(np.count_nonzero(np.diff(lost.astype(np.int8), prepend=0) == 1)),
-                        hashlib.sha256(rest).hexdigest(), rest))
+                        hashlib.sha256(rest).hexdigest(), rest if keep else None))
         done = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
         done.insert(0, "doc_id", chunk["doc_id"].astype("Int64").to_numpy())
         return done
@@ -279,12 +291,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         answers = (texts.groupBy("chunk").cogroup(common.groupBy("chunk"))
                    .applyInPandas(send, "group long, chunk long, data binary, sizes binary, first binary")
                    .groupBy("group").applyInPandas(compare, note))
-        return cut_lineage(texts.groupBy("chunk").cogroup(common.union(answers).groupBy("chunk")).applyInPandas(
-            cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+        done = texts.groupBy("chunk").cogroup(common.union(answers).groupBy("chunk")).applyInPandas(
+            cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        return cut_lineage(done if keep else done.drop("kept"))
     finally:
         texts.unpersist()
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What each document loses to earlier ones, and a digest of what it keeps."""
-    return remove_repeats(read_table(spark, root, "documents")).drop("kept")
+    return remove_repeats(read_table(spark, root, "documents"), keep=False)
