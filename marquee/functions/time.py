@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Accepted event time text: date, 'T' or space, time, optional fraction of up to
 # six digits, optional UTC designator ('Z' or '+00:00').
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)?\z"
 )
 
 _MICROS_PER_HOUR = 3_600_000_000

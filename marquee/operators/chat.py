@@ -20,12 +20,11 @@ def chat_intents(requests: DataFrame) -> DataFrame:
 
 
 # The reply used when no text generator is supplied.
-DEFAULT_RESPONSE = ("I understand you're looking for movie recommendations. Based on your "
-                    "preferences, I'd suggest checking out our recommended movies section.")
+DEFAULT_RESPONSE = "Here are some titles picked for you. Open any of them to see more."
 
 # The chat prompt: the message, the assembled context and a closing request.
-PROMPT_TEMPLATE = ("User message: %s\n\nContext:\n%s\n\n"
-                   "Please provide a helpful response with movie recommendations.")
+PROMPT_TEMPLATE = ("A member of a film service wrote: %s\n\nWhat is known about them and the catalog:\n%s\n\n"
+                   "Answer in two or three sentences and name only films listed above.")
 
 CONTEXT_HITS = 5
 

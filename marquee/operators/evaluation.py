@@ -150,7 +150,8 @@ def champion_challenger(runs: DataFrame, predictions: DataFrame) -> DataFrame:
                        F.sqrt(F.avg(e0 * e0)).alias("champion_rmse"),
                        F.sqrt(F.avg(e1 * e1)).alias("challenger_rmse"))
     out = ids.join(stats.withColumn("_k", F.lit(0)), "_k")
-    promote = (F.when(F.col("champion_run_id").isNull(), F.lit(True))
+    promote = (F.when(F.col("challenger_run_id").isNull(), F.lit(False))
+               .when(F.col("champion_run_id").isNull(), F.lit(True))
                .when(F.col("shared_pairs") == 0, F.lit(False))
                .otherwise(F.col("challenger_rmse") < F.col("champion_rmse")))
     return out.select(

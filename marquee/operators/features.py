@@ -260,7 +260,7 @@ def members_activity_segments(members: DataFrame, events: DataFrame) -> DataFram
                  F.coalesce(F.sum("_events"), F.lit(0)).cast("long").alias("events")))
 
 
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def ratings_from_events(events: DataFrame) -> DataFrame:

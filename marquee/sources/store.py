@@ -33,7 +33,7 @@ def _versions(spark: SparkSession, table: str, complete_only: bool) -> list[str]
         if st.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
             if not complete_only or fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(name)
-    return [f"{table.rstrip('/')}/{n}" for n in sorted(out)]
+    return [f"{table.rstrip('/')}/{n}" for n in sorted(out, key=lambda n: int(n[1:]))]
 
 
 def snapshots(spark: SparkSession, table: str) -> list[str]:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marquee.operators.chat import DEFAULT_RESPONSE
+from marquee.operators.chat import DEFAULT_RESPONSE, PROMPT_TEMPLATE
 from marquee.plans import chat
 from tests.frames import assert_matches_sql, duck
 
@@ -40,10 +40,9 @@ def test_prompt_and_batch(spark):
     rows = prompts.collect()
     assert len(rows) == len(contexts) > 0
     for r in rows:
-        assert r.prompt == (f"User message: {r.message or ''}\n\nContext:\n{contexts[r.request_id]}\n\n"
-                            "Please provide a helpful response with movie recommendations.")
+        assert r.prompt == PROMPT_TEMPLATE % (r.message or "", contexts[r.request_id])
     batch = chat.chat_batch(spark, root).collect()
     assert len(batch) == len(rows)
     assert all(b.response == DEFAULT_RESPONSE and len(b.hits) <= 5 for b in batch)
-    echoed = chat.chat_batch(spark, root, generator=lambda ps: [p[:12] for p in ps]).collect()
-    assert all(b.response == "User message" for b in echoed)
+    echoed = chat.chat_batch(spark, root, generator=lambda ps: [p[:8] for p in ps]).collect()
+    assert all(b.response == "A member" for b in echoed)
