@@ -37,26 +37,26 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     documents; NULL comes last, and rows with equal ids are one document.  Lines
     repeated within one document stay.  NULL texts stay NULL, a text whose lines
     all go becomes empty, other columns are kept."""
-    body = F.coalesce(F.col(text), F.lit(""))
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    docs = docs.withColumns({"_id": order, "_hash": F.xxhash64(text)})
-    lines = (docs.select("_id", "_hash", F.posexplode(F.split(body, "\n")).alias("_at", "_line"))
-             .select("_id", "_hash", "_at", _template(F.col("_line")).alias("_template"))
-             .where("_template is not null").select("_id", "_hash", "_at", "_template.*"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), order.alias("id"),
+                       F.xxhash64(text).alias("hash"), F.split(F.col(text), "\n").alias("lines"))
+    lines = (rows.select("id", "hash", F.posexplode("lines").alias("at", "line"))
+             .select("id", "hash", "at", _template(F.col("line")).alias("template"))
+             .where("template is not null").select("id", "hash", "at", "template.*"))
     template = ["words", "h1", "h2"]
-    recurring = (lines.groupBy(*template).agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-                 .where("_first < _last").drop("_last"))
-    later = (lines.join(recurring, template).where("_id > _first")
-             .groupBy("_id", "_hash").agg(F.collect_set("_at").alias("_drop")))
-    # Large texts are matched by id and hash; only line numbers travel.
-    found = docs.join(later, ["_id", "_hash"], "left").withColumn("_lines", F.split(F.col(text), "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
-    return (found.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-            .withColumn("n_lines", F.coalesce(F.greatest(F.size("_lines"), F.lit(0)), F.lit(0)))
-            .withColumn("n_dropped", F.coalesce(F.greatest(F.size("_drop"), F.lit(0)), F.lit(0)))
-            .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(
-                F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n")))
-            .drop("_id", "_hash", "_drop", "_lines", "_kept"))
+    recurring = (lines.groupBy(*template).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                 .where("first < last").drop("last"))
+    later = (lines.join(recurring, template).where("id > first")
+             .groupBy("id", "hash").agg(F.collect_set("at").alias("drop")))
+    # Texts are matched by id and hash; only line numbers travel.
+    found = rows.join(later, ["id", "hash"], "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drop")
+    shorter = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    count = lambda c: F.when(F.col(c).isNull(), 0).otherwise(F.size(c))
+    return found.select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c not in (text, "n_lines", "n_dropped")),
+        F.when(F.col("drop").isNull(), F.col("row")[text]).otherwise(shorter).alias(text),
+        count("lines").alias("n_lines"), count("drop").alias("n_dropped"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,8 @@ SEED = 24
 CHUNK = 4 << 20
 #: Longest common prefix that is told apart: a stretch of windows that share a seed is no longer.
 LONGEST = 2 * SHORTEST - SEED
+#: Stands for a NULL id.
+NO_ID = (1 << 63) - 1
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(50).integers(0, 1 << 63, 256, np.int64).astype(np.uint64)
 _BLOCK = 1 << 15
@@ -192,8 +194,8 @@ def remove_repeats(docs: DataFrame, keep: bool = True) -> DataFrame:
     ship_package(spark)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = total // CHUNK + 1
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    texts = (docs.select("doc_id", order.alias("order"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = (docs.select(order.alias("order"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
              .withColumn("chunk", F.pmod(F.xxhash64("order", "text"), F.lit(chunks)).cast("long"))
              .repartition(int(min(chunks, 100_000)), "chunk").persist(StorageLevel.MEMORY_AND_DISK))
     parts = chunks // 8 + 1
@@ -281,7 +283,7 @@ def remove_repeats(docs: DataFrame, keep: bool = True) -> DataFrame:
             out.append((b - a, b - a - len(rest), int(np.count_nonzero(np.diff(lost.astype(np.int8), prepend=0) == 1)),
                         hashlib.sha256(rest).hexdigest(), rest if keep else None))
         done = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-        done.insert(0, "doc_id", chunk["doc_id"].astype("Int64").to_numpy())
+        done.insert(0, "doc_id", pd.Series(order, dtype="Int64").mask(order == NO_ID))
         return done
 
     note = "chunk long, part long, first binary, cuts binary"
