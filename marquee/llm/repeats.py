@@ -160,12 +160,16 @@ def maximal_repeats(stretches: list[bytes]) -> Iterator[tuple[int, np.ndarray, n
 
 def _earlier(stretches: list[bytes], first: np.ndarray) -> np.ndarray:
     """Passages that each stretch's first document shares with an earlier one: rows of stretch, start, end."""
-    found = [np.zeros((0, 3), np.int64)]
+    found, waiting = [np.zeros((0, 3), np.int64)], 0
     for length, owner, offset in maximal_repeats(stretches):
         documents = first[owner]
         later = documents > documents.min()
         if later.any():
             found.append(np.stack([owner[later], offset[later], offset[later] + length], 1))
+            waiting += len(found[-1])
+            if waiting > 500_000 + 4 * len(found[0]):
+                # Nested groups of a hot passage overlap almost entirely.
+                found, waiting = [_joined(np.concatenate(found))], 0
     return _joined(np.concatenate(found))
 
 
@@ -198,7 +202,7 @@ def remove_repeats(docs: DataFrame, keep: bool = True) -> DataFrame:
     texts = (docs.select(order.alias("order"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
              .withColumn("chunk", F.pmod(F.xxhash64("order", "text"), F.lit(chunks)).cast("long"))
              .repartition(int(min(chunks, 100_000)), "chunk").persist(StorageLevel.MEMORY_AND_DISK))
-    parts = chunks // 8 + 1
+    parts, groups = chunks // 8 + 1, 4 * chunks
 
     def keys(chunk: pd.DataFrame) -> pd.DataFrame:
         found = Stretches(chunk["text"].tolist())
@@ -230,7 +234,7 @@ def remove_repeats(docs: DataFrame, keep: bool = True) -> DataFrame:
         if len(chunk):
             found = Stretches(chunk["text"].tolist())
             found.only(known(notes), parts)
-            for group, each, first, _ in _distinct(found, chunk["order"].to_numpy(), chunks):
+            for group, each, first, _ in _distinct(found, chunk["order"].to_numpy(), groups):
                 rows.append((group, int(chunk["chunk"].iloc[0]), b"".join(each),
                              np.fromiter(map(len, each), np.uint32, len(each)).tobytes(), first.tobytes()))
         return pd.DataFrame(rows, columns=["group", "chunk", "data", "sizes", "first"])
@@ -263,7 +267,7 @@ def remove_repeats(docs: DataFrame, keep: bool = True) -> DataFrame:
         edges = np.zeros(len(found.data) + 1, np.int32)
         answers = {-1 - p: (np.frombuffer(f, np.int64), np.frombuffer(c, np.int32).reshape(-1, 3))
                    for p, f, c in zip(notes["part"], notes["first"], notes["cuts"]) if p < 0}
-        for group, _, _, (at, which) in _distinct(found, order, chunks):
+        for group, _, _, (at, which) in _distinct(found, order, groups):
             first, cuts = answers[group]
             later = order[found.text[at]] > first[which]
             np.add.at(edges, found.first[at[later]], 1)
