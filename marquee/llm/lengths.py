@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import read_table
 from marquee.llm.tokens import vocabulary_file, with_token_ids
+from marquee.session import cut_lineage
 
 #: Lengths summed together before totals are carried over, so that no task sees the whole histogram.
 RANGE = 1024
@@ -30,6 +31,7 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
               .agg(F.count("*").alias("n_docs"))
               .withColumn("tokens", F.col("n_docs") * F.col("n_tokens"))
               .withColumn("_range", F.floor(F.col("n_tokens") / RANGE)))
+    counts = cut_lineage(counts)  # read twice below
     later = lambda w: w.rowsBetween(1, Window.unboundedFollowing)
     beyond = later(Window.orderBy("_range"))
     ranges = (counts.groupBy("_range").agg(F.sum("n_docs").alias("_docs"), F.sum("tokens").alias("_tokens"))
