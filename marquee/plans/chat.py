@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import chat as ops
 from marquee.operators import lookups
-from marquee.operators.retrieval import movie_index
 from marquee.plans.lookups import CHAT_INTENTS_SQL, USER_CONTEXT_SQL
-from marquee.plans.retrieval import MOVIE_INDEX_BUILD_SQL
+from marquee.plans.retrieval import MOVIE_INDEX_BUILD_SQL, stored_index
 from marquee.plans.sqlparts import hashed_counts, unit
 from marquee.session import cut_lineage
 from marquee.sources.tables import read_table
@@ -28,7 +27,7 @@ def _parts(spark: SparkSession, root: str):
                                              t["movies"]))
     intents = ops.chat_intents(t["api_requests"]).join(
         users.select("request_id"), "request_id", "left_semi")
-    index = movie_index(t["movies"])
+    index = stored_index(spark, root)
     hits = cut_lineage(ops.chat_hits(intents, index))
     movie_ctx = index.select("movie_id", "title", "genres")
     return t, users, intents, hits, movie_ctx

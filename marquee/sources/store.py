@@ -10,6 +10,8 @@ works on local disks and on shared cluster storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def files_fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
+    """Hash of a table's files (names, sizes, modification times) and ``extra``."""
+    fs, root = _fs(spark, path)
+    files = fs.listFiles(root, True)
+    parts = [extra]
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def _versions(spark: SparkSession, table: str, complete_only: bool) -> list[str]:
     fs, root = _fs(spark, table)
     if not fs.exists(root):
