@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: A key with more than one in so many rows is dealt to several tasks.
+HOT = 1000
+PARTS = 64
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -47,3 +51,25 @@ def running_start(df: DataFrame, keys: list[str], order: str, value: str, out: s
     return (cut.join(starts, [*keys, "_range"])
             .withColumn(out, F.col("_base") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .drop("_range", "_base"))
+
+
+def hashed_rows(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``row``, and ``row_hash`` of all its columns."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("row_hash"))
+
+
+def join_hot(many: DataFrame, few: DataFrame, keys: list[str], count: str, spread: list[str]) -> DataFrame:
+    """Inner join for keys that may hold a large part of ``many``.
+
+    ``few`` has each key once, with its number of rows in ``many`` as ``count``; it
+    is read more than once.  Rows of a key with over one in ``HOT`` of all are
+    dealt to ``PARTS`` joins by a hash of ``spread``.  Fewer than ``HOT`` keys can
+    be that frequent, so their list is small enough to send to every task."""
+    total = few.agg(F.sum(count)).first()[0] or 0
+    is_hot = F.col(count) * HOT > total
+    hot = F.broadcast(few.where(is_hot).select(*keys, F.lit(PARTS).alias("_parts")))
+    dealt = (many.join(hot, keys, "left")
+             .withColumn("_part", F.pmod(F.xxhash64(*spread), F.coalesce("_parts", F.lit(1))).cast("int")).drop("_parts"))
+    copied = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.when(is_hot, PARTS - 1).otherwise(0))))
+    return dealt.join(copied.drop(count), [*keys, "_part"]).drop("_part")

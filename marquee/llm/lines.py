@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import blanks_only, read_table
+from marquee.llm.common import blanks_only, join_hot, read_table
+from marquee.session import cut_lineage
 
 #: Leading words that tell templates apart.
 DEPTH = 8
@@ -44,9 +45,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
              .select("id", "hash", "at", _template(F.col("line")).alias("template"))
              .where("template is not null").select("id", "hash", "at", "template.*"))
     template = ["words", "h1", "h2"]
-    recurring = (lines.groupBy(*template).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                 .where("first < last").drop("last"))
-    later = (lines.join(recurring, template).where("id > first")
+    recurring = cut_lineage(
+        lines.groupBy(*template).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+        .where("first < last").drop("last"))
+    later = (join_hot(lines, recurring, template, "n", ["id", "at"]).where("id > first")
              .groupBy("id", "hash").agg(F.collect_set("at").alias("drop")))
     # Texts are matched by id and hash; only line numbers travel.
     found = rows.join(later, ["id", "hash"], "left")
