@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import read_table, running_start, words_of
+from marquee.llm.common import hashed_rows, read_table, running_start, words_of
 from marquee.session import cut_lineage
 
 #: A slot holds at most this many words.
@@ -109,10 +109,8 @@ def mixed_rows(docs: DataFrame) -> DataFrame:
     """The texts of the mix, each as often as it is taken, rounded to whole texts."""
     share = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     copies = mix(docs).groupBy("row_hash").agg(F.sum(share).cast("int").alias("_copies")).where("_copies > 0")
-    rows = docs.withColumn("row_hash", F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
-    return (rows.dropDuplicates(["row_hash"]).join(copies, "row_hash")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    return (hashed_rows(docs).dropDuplicates(["row_hash"]).join(copies, "row_hash")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

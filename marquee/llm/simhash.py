@@ -19,11 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.common import read_table
+from marquee.llm.common import hashed_rows, join_hot, read_table
 from marquee.llm.components import components
 from marquee.session import cut_lineage, ship_package
 
@@ -90,6 +90,16 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     return pairs.union(centred.join(hubs, "centre").where("a <> b").select("a", "b")).distinct()
 
 
+def _groups(prints: DataFrame, order: Column) -> DataFrame:
+    """``fingerprint``, its number of rows ``n``, and ``first``, the least ``order`` in its group."""
+    least = cut_lineage(prints.groupBy("fingerprint").agg(F.min(order).alias("_first"), F.count("*").alias("n")))
+    nodes = components(close_fingerprints(least.select("fingerprint")))
+    grouped = least.join(nodes, least["fingerprint"] == nodes["node"], "left").select(
+        "fingerprint", "n", "_first", F.coalesce("root", "fingerprint").alias("root"))
+    named = grouped.groupBy("root").agg(F.min("_first").alias("first"))
+    return cut_lineage(grouped.join(named, "root").select("fingerprint", "n", "first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hexadecimal) and ``component_id`` of each row of ``docs``.
 
@@ -98,21 +108,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     any other.  Rows without a ``doc_id`` take part but never name a component
     unless all its ids are NULL."""
     prints = cut_lineage(with_fingerprints(docs.select("doc_id", "text"), shingle))
-    first = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")))
-    nodes = components(close_fingerprints(first.select("fingerprint")))
-    grouped = first.join(nodes, first["fingerprint"] == nodes["node"], "left").select(
-        "fingerprint", "_first", F.coalesce("root", "fingerprint").alias("root"))
-    named = grouped.groupBy("root").agg(F.min("_first").alias("component_id"))
-    named = grouped.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    named = join_hot(prints, _groups(prints, F.col("doc_id")), ["fingerprint"], "n", ["doc_id"])
+    return named.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("first").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Keep the row with the smallest ``doc_id`` of each group of near duplicates; one row of equal ids."""
-    groups = near_duplicates(docs, shingle).select("component_id").distinct()
-    kept = docs.join(groups, docs["doc_id"].eqNullSafe(groups["component_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one row of each group of near duplicates: that with the smallest ``doc_id``, NULL last.
+
+    Rows of different groups all stay, also where their ids are equal or NULL."""
+    rows = hashed_rows(docs)
+    prints = cut_lineage(with_fingerprints(rows.select("row.doc_id", "row.text", "row_hash"), shingle))
+    first = _groups(prints, F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).select("first.row_hash").distinct()
+    return rows.join(first, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

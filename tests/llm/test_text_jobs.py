@@ -181,6 +181,17 @@ def test_simhash_groups_match_brute_force(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_document_of_each_group_stays(docs, spark):
+    groups, ids = {}, lambda i: math.inf if i is None else i
+    for r in simhash.near_duplicates(docs).collect():
+        groups.setdefault((r.component_id, None if r.component_id is not None else r.fingerprint), []).append(r.doc_id)
+    want = Counter(min(g, key=ids) for g in groups.values())
+    assert Counter(r.doc_id for r in simhash.one_per_group(docs).collect()) == want
+    same_id = spark.createDataFrame([(1, TEXTS[1], "a"), (1, TEXTS[2], "b"), (None, TEXTS[3], "c"), (None, TEXTS[4], "d"),
+                                     (2, TEXTS[4], "e")], "doc_id long, text string, row_hash string")
+    assert Counter(r.row_hash for r in simhash.one_per_group(same_id).collect()) == Counter("abce")
+
+
 def test_crowded_fingerprints_are_all_linked(spark):
     base = 0x0123456789ABCDEF
     near = {base} | {base ^ (1 << a) ^ (1 << b) for a in range(40) for b in range(a)}
