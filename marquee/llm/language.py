@@ -8,7 +8,6 @@ length.  The network is trained in numpy on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,10 +24,13 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 @dataclass
 class ByteNetwork:
     labels: list[str]
@@ -124,7 +126,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 600, samples: int = 4
               .withColumn("_n", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
               .where(F.col("_n") <= per_language).orderBy("lang", "_n").select("lang", "parts").collect())
     labels = sorted({r["lang"] for r in picked}) or [UNKNOWN]
-    texts = [(p.encode()[:WINDOW], labels.index(r["lang"])) for r in picked for p in r["parts"] if LETTER.search(p)]
+    texts = [(p.encode()[:WINDOW], labels.index(r["lang"])) for r in picked for p in r["parts"] if has_letter(p)]
     windows = np.frombuffer(b"".join(windows_of(t) for t, _ in texts), np.uint8).reshape(-1, WINDOW)
     return train(windows, np.array([y for _, y in texts], np.int64), labels)
 
@@ -139,7 +141,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork, text: str = "text")
                            T.StructField("score", T.DoubleType())])
 
     def judge(content: str | None) -> tuple[str, float]:
-        if not content or not LETTER.search(content):
+        if not content or not has_letter(content):
             return UNKNOWN, 0.0
         raw = content.encode()
         total = np.zeros(len(network.labels))
