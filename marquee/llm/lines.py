@@ -41,9 +41,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), order.alias("id"),
                        F.xxhash64(text).alias("hash"), F.split(F.col(text), "\n").alias("lines"))
-    lines = (rows.select("id", "hash", F.posexplode("lines").alias("at", "line"))
-             .select("id", "hash", "at", _template(F.col("line")).alias("template"))
-             .where("template is not null").select("id", "hash", "at", "template.*"))
+    lines = cut_lineage(
+        rows.select("id", "hash", F.posexplode("lines").alias("at", "line"))
+        .select("id", "hash", "at", _template(F.col("line")).alias("template"))
+        .where("template is not null").select("id", "hash", "at", "template.*"))
     template = ["words", "h1", "h2"]
     recurring = cut_lineage(
         lines.groupBy(*template).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
