@@ -87,7 +87,7 @@ def daily_model_cycle(spark: SparkSession, root: str, out: str | None = None,
     for p in parts[1:]:
         summary = summary.join(p, "_k")
     summary = summary.withColumn("deploy", F.col("gate_passed") & F.col("promote")).drop("_k")
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 

@@ -33,10 +33,10 @@ def dataset_import(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or new_work_dir(spark, "import")
     good_r, bad_r = ops.import_ratings(read_table(spark, root, "ratings"))
     good_m, bad_m = ops.import_movies(read_table(spark, root, "movies"))
-    good_r.write.mode("overwrite").parquet(f"{out}/ratings")
-    bad_r.write.mode("overwrite").parquet(f"{out}/ratings_rejected")
-    good_m.write.mode("overwrite").parquet(f"{out}/movies")
-    bad_m.write.mode("overwrite").parquet(f"{out}/movies_rejected")
+    good_r.write.parquet(f"{out}/ratings")
+    bad_r.write.parquet(f"{out}/ratings_rejected")
+    good_m.write.parquet(f"{out}/movies")
+    bad_m.write.parquet(f"{out}/movies_rejected")
     return spark.read.parquet(f"{out}/ratings")
 
 

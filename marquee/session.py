@@ -89,12 +89,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under :func:`work_root` for one run of one job."""
+    """Path of a new folder under :func:`work_root` for one run of one job; the first write creates it."""
     base = work_root(spark).rstrip("/")
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -104,8 +101,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
     Jobs with pandas UDFs send functions defined in this package to the
-    workers.  When the package is not installed there, a zip of it is written
-    to the shared work folder and added to the context (once per application)."""
+    workers.  A zip of it is built on the driver and added to the context, which
+    sends it to every executor (once per application)."""
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
@@ -113,10 +110,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local = target.replace("file:", "", 1)
-    archive = os.path.join(local, "marquee.zip") if not target.startswith(("hdfs:", "s3", "gs:", "abfs")) \
-        else os.path.join(tempfile.mkdtemp(prefix="marquee-zip-"), "marquee.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="marquee-zip-"), "marquee.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(pkg_dir):
             for f in files:
