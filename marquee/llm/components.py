@@ -12,7 +12,7 @@ def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to by any path, for links ``a, b``.
 
     Each round links all larger neighbours of a node to its smallest neighbour,
-    then all smaller ones, until every node hangs on its root; the number of
+    then all smaller ones, until every node hangs on its root alone; the number of
     rounds grows with the logarithm of the longest path.  Links stay distributed
     and each round's are checkpointed."""
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -28,7 +28,8 @@ def components(links: DataFrame) -> DataFrame:
                       .union(down.select("a", F.col("_least").alias("b"))).where("a <> b").distinct())
         next_edges = cut_lineage(next_edges)
         inner = next_edges.select("a").intersect(next_edges.select(F.col("b").alias("a")))
-        if inner.isEmpty():
+        # A node under two roots joins them in the next round.
+        if inner.isEmpty() and next_edges.groupBy("a").count().where("count > 1").isEmpty():
             roots = next_edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
             return roots.union(next_edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         edges = next_edges

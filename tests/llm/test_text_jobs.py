@@ -201,6 +201,14 @@ def test_crowded_fingerprints_are_all_linked(spark):
     assert {roots[x] for x in near} == {min(near)} and {roots[x] for x in chain} == {min(chain)} and -1 not in roots
 
 
+def test_every_chain_has_one_root(spark):
+    rng, chains = random.Random(4), [[96, 240, 252, 255, 159]]
+    chains += [[1000 * n + k for k in rng.sample(range(1000), 6)] for n in range(1, 60)]
+    links = spark.createDataFrame([pair for c in chains for pair in zip(c, c[1:])], "a long, b long")
+    got = Counter((r.node, r.root) for r in simhash.components(links).collect())
+    assert got == Counter((node, min(c)) for c in chains for node in c)
+
+
 def test_recurring_lines_stay_in_the_first_document(spark, docs, nothing):
     notice = "Printed on {} by the town office for all readers of the paper"
     rows = [(1, "own words here one\n" + notice.format(1999)), (2, notice.format(2004) + "\nanother line of text\nok"),
