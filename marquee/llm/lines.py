@@ -1,10 +1,10 @@
 """Drop lines that recur across documents, such as notices, menus and pasted passages.
 
-Lines are sorted into templates by a tree of fixed depth, as log parsers do:
-first by their number of words, then by their leading words, where words that
-hold digits count as variable.  What follows the leading words is variable too,
-so the same notice with another date, name or amount is the same template.  A
-template found in several documents stays in the first and goes from the others.
+A line's template is all its words in order, where words that hold digits count
+as variable, so the same notice with another date or amount is the same
+template.  Lines with no letters outside their variable words, such as rows of
+figures, are the same only if they are equal.  A template found in several
+documents stays in the first and goes from the others.
 """
 
 from __future__ import annotations
@@ -15,20 +15,19 @@ from pyspark.sql import functions as F
 from marquee.llm.common import blanks_only, join_hot, read_table
 from marquee.session import cut_lineage
 
-#: Leading words that tell templates apart.
-DEPTH = 8
 #: Shorter lines are too common by chance.
 MIN_WORDS = 3
-VARIABLE = r"[^ ]*[0-9][^ ]*"
+VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def _template(line: Column) -> Column:
-    """Number of words and a hash of the leading ones; NULL for lines under the minimum."""
+    """Number of words and a hash of the constant ones in their places; NULL for lines under the minimum."""
     line = F.trim(blanks_only(line))
     words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    leading = F.regexp_replace(F.substring_index(line, " ", DEPTH), VARIABLE, "*")
+    constant = F.regexp_replace(line, VARIABLE, "*")
+    form = F.when(line.rlike("[0-9]") & constant.rlike(r"\p{L}"), constant).otherwise(line)
     return F.when(words >= MIN_WORDS, F.struct(
-        words.alias("words"), F.xxhash64(leading).alias("h1"), F.xxhash64(leading, F.lit(1)).alias("h2")))
+        words.alias("words"), F.xxhash64(form).alias("h1"), F.xxhash64(form, F.lit(1)).alias("h2")))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -220,6 +220,14 @@ def test_recurring_lines_stay_in_the_first_document(spark, docs, nothing):
     assert lines.drop_recurring_lines(docs).count() == len(ODD) and lines.drop_recurring_lines(nothing).count() == 0
 
 
+def test_lines_that_differ_in_a_word_all_stay(spark):
+    start = "the old bridge over the river was closed in "
+    rows = [(1, start + "spring for repairs\n12 7 2020\n1 | 2 | 3\n4 5 6"), (2, start + "winter after storms\n13 8 2021\n7 | 8 | 9\n4 5 6"),
+            (3, start + "spring for repairs")]
+    got = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: rows[1][1].removesuffix("\n4 5 6"), 3: ""}
+
+
 def test_quality_counts_match_brute_force(docs, nothing):
     got = Counter(tuple(r) for r in quality.score_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect())
