@@ -4,7 +4,8 @@ The vocabulary must ignore case, treat white space as a word boundary and drop
 it, and part letters from marks, as the published one with word-end markers
 does.  Then the ids of a text are the ids of
 its words in order, so each distinct word is encoded once and looked up after
-that, which is many times faster than encoding every text.
+that, which is many times faster than encoding every text.  Only texts that hold
+one of the vocabulary's own markers, such as an end-of-text marker, are encoded whole.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known = _KNOWN.setdefault(hash(vocabulary), {})
+        self.markers = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def ids_of(self, words: list[str]) -> list[bytes]:
         ids = list(map(self.known.get, words))
@@ -60,7 +62,10 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> pa.Array:
         """The ids of each text, as a binary array."""
-        marked = pa.array([MARK_AFTER_LETTER.sub(b" ", text.lower()) for text in texts], pa.large_binary())
+        lower = [text.lower() for text in texts]
+        whole = [any(marker in text for marker in self.markers) for text in lower]
+        marked = pa.array([b"" if w else MARK_AFTER_LETTER.sub(b" ", text) for text, w in zip(lower, whole)],
+                          pa.large_binary())
         split = pc.ascii_split_whitespace(marked.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
         ids = self.ids_of(words.dictionary.to_pylist())
@@ -72,8 +77,12 @@ class WordEncoder:
         picked = np.repeat(first[which] - ends[:-1], sizes) + np.arange(ends[-1])
         flat = np.frombuffer(b"".join(ids), np.uint32)[picked]
         bounds = ends[split.offsets.to_numpy()] * 4
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), [
+        found = pa.Array.from_buffers(pa.large_binary(), len(texts), [
             None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(flat)]).cast(pa.binary())
+        if not any(whole):
+            return found
+        own = (self.tokenizer.encode(text.decode(), add_special_tokens=False).ids for text, w in zip(texts, whole) if w)
+        return pc.replace_with_mask(found, pa.array(whole), pa.array([array("I", ids).tobytes() for ids in own], pa.binary()))
 
 
 def with_token_ids(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "ids") -> DataFrame:

@@ -122,6 +122,18 @@ def test_packing_keeps_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_markers_of_the_vocabulary_are_single_tokens():
+    from tokenizers import Tokenizer
+
+    path = tokens.vocabulary_file()
+    # Made-up texts with markers as web text can hold them.
+    texts = ["One text.<|endoftext|>Next one", "plain, text.", "", "<|startoftext|><|endoftext|>", "A <|ENDOFTEXT|> b.", "<|endoftext"]
+    with open(path) as file:
+        got = tokens.WordEncoder(file.read()).encode([t.encode() for t in texts]).to_pylist()
+    encoder = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [encoder.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_plan_fills_bins(seed):
     rng = random.Random(seed)
