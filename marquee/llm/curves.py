@@ -4,8 +4,9 @@ A Hilbert curve through a few random projections puts vectors that are close in
 space mostly close in order.  Each curve has its own projections and shift, so
 neighbours that one tears apart are close on another.  Along every curve Spark
 sorts the vectors by range and cuts them into blocks; a query is compared with
-its own block and both beside it, and the best of all curves are ranked by exact
-cosine.
+its own block and those beside it, and the best of all curves are ranked by exact
+cosine.  How much is found depends on the share of a curve that is compared, so
+that share stays the same however large the table is.
 
 Equal vectors are searched once, however many there are.
 """
@@ -25,16 +26,25 @@ from marquee.session import cut_lineage, ship_package
 
 @dataclass(frozen=True)
 class Curves:
-    """More curves or larger blocks find more of the true neighbours for more work.
+    """More curves or fewer parts find more of the true neighbours for more work.
 
-    With the defaults recall is above 0.9 on 50,000 random vectors of 64
-    dimensions, the hardest case; vectors with structure need less."""
+    On each curve a query meets at least ``1 / parts`` of the vectors to either
+    side, and never less than a block of ``block`` vectors.  With the defaults
+    recall is above 0.9 on up to a million random vectors of 64 dimensions, the
+    hardest case; vectors with structure need less."""
     curves: int = 12
+    parts: int = 32
     block: int = 2048
     projections: int = 10
     bits: int = 6
 
 
+#: Blocks stop growing here, so that one fits a task; queries then meet more of them.
+LARGEST_BLOCK = 32768
+#: Scores held at once.
+SCORES = 1 << 22
+
+
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Place on the Hilbert curve of each row of non-negative cell numbers under ``2**bits``."""
     axes = cells.astype(np.int64).T.copy()
@@ -74,6 +84,16 @@ def curve_keys(vectors: np.ndarray, curve: int, setup: Curves) -> np.ndarray:
     return hilbert_keys(np.clip(places * cells, 0, cells - 1), setup.bits)
 
 
+def best_pairs(score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the ``k`` highest scores of each row; of equal ones, the first columns."""
+    k = min(k, score.shape[1])
+    row, column = np.nonzero(score >= np.partition(score, -k, axis=1)[:, -k, None])
+    order = np.lexsort((column, -score[row, column], row))
+    row, column = row[order], column[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], column[first]
+
+
 def _usable(vector: Column) -> Column:
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(whole & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -93,6 +113,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, setup: Curves = Curve
             .where(F.col("vec_id").isNotNull() & _usable(F.col("v"))))
     groups = rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.max(F.expr(is_query)).alias("asked"))
     groups = cut_lineage(groups)
+    beside = -(-groups.count() // setup.parts)
+    block = max(setup.block, min(beside, LARGEST_BLOCK))
+    reach = max(1, -(-beside // block))
 
     def place(parts):
         for part in parts:
@@ -110,23 +133,26 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, setup: Curves = Curve
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     line = (line.withColumn("_part", part).join(F.broadcast(starts), "_part")
-            .select("id", "v", "asked", F.floor((F.col("_start") + inside) / setup.block).alias("block")))
+            .select("id", "v", "asked", F.floor((F.col("_start") + inside) / block).alias("block")))
     queries = line.where("asked").select(
         F.col("id").alias("q"), F.col("v").alias("qv"),
-        F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("near"))
+        F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach)).alias("near"))
 
     def compare(asked: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"q": [], "id": [], "score": []})]
         for size, q in asked.groupby(asked["qv"].map(len)):
-            x = items[items["v"].map(len) == size].drop_duplicates("id")
+            x = items[items["v"].map(len) == size].drop_duplicates("id").sort_values("id")
             if x.empty:
                 continue
-            a, b = np.stack(q["qv"]), np.stack(x["v"])
-            score = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1)
-            best = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
-            found.append(pd.DataFrame({"q": np.repeat(q["q"].to_numpy(), best.shape[1]),
-                                       "id": x["id"].to_numpy()[best].ravel(),
-                                       "score": np.take_along_axis(score, best, 1).ravel()}))
+            b = np.stack(x["v"])
+            lengths, step = np.linalg.norm(b, axis=1), max(1, SCORES // len(b))
+            for at in range(0, len(q), step):
+                some = q.iloc[at:at + step]
+                a = np.stack(some["qv"])
+                score = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / lengths
+                row, column = best_pairs(score, k + 1)
+                found.append(pd.DataFrame({"q": some["q"].to_numpy()[row], "id": x["id"].to_numpy()[column],
+                                           "score": score[row, column]}))
         return pd.concat(found).astype({"q": "int64", "id": "int64", "score": float})
 
     close = (queries.groupBy("near").cogroup(line.select("id", "v", "block").groupBy("block"))

@@ -102,6 +102,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert 450 not in got and curves.nearest(table.limit(0), "vec_id % 50 = 0").count() == 0
 
 
+def test_recall_holds_when_the_table_outgrows_the_blocks(spark):
+    data = np.random.default_rng(5).normal(size=(8000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = curves.nearest(table, "vec_id % 50 = 0", setup=curves.Curves(block=32)).collect()
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    score = unit[::50] @ unit.T
+    score[np.arange(160), np.arange(0, 8000, 50)] = -2
+    best = {(50 * q, i) for q, row in enumerate(np.argsort(-score, axis=1)[:, :5].tolist()) for i in row}
+    assert len(got) == 800 and len(best & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * 800
+
+
 def test_packing_keeps_every_token_once(docs, nothing):
     from tokenizers import Tokenizer
 
