@@ -4,7 +4,8 @@ Two histograms of a text are compared with language references by
 Jensen-Shannon distance (base 2, so between 0 and 1): the shares of its
 character classes, and the shares of each language's most common words.  A
 text whose characters are far from prose, or whose words are far from every
-language, is rejected.  Short texts have unreliable histograms, so each
+language, is rejected.  Texts labelled with a language that has no reference
+aren't judged by their words.  Short texts have unreliable histograms, so each
 comparison applies from a minimum length on.  A few counting rules come first.
 
 Everything is a column expression over one row: no shuffle, no Python.
@@ -30,6 +31,20 @@ COMMON_WORDS = {
     "es": {"de": 0.06, "la": 0.038, "que": 0.03, "el": 0.028, "en": 0.026, "y": 0.026, "a": 0.02, "los": 0.016},
 }
 
+#: The same for languages that are looked at only when a text is far from those above.  The shares of a language must
+#: add up to 0.16 or more: with less, a text without any of its words would count as near.
+MORE_COMMON_WORDS = {
+    "it": {"di": 0.035, "e": 0.027, "che": 0.02, "la": 0.02, "il": 0.019, "in": 0.016, "a": 0.015, "un": 0.012, "per": 0.011},
+    "nl": {"de": 0.053, "van": 0.03, "het": 0.026, "een": 0.024, "en": 0.024, "in": 0.021, "is": 0.012, "dat": 0.011},
+    "pl": {"w": 0.031, "i": 0.026, "na": 0.017, "z": 0.017, "się": 0.016, "nie": 0.014, "do": 0.012, "to": 0.01,
+           "że": 0.01, "jest": 0.009, "o": 0.007},
+    "pt": {"de": 0.045, "a": 0.034, "o": 0.03, "que": 0.027, "e": 0.027, "do": 0.019, "da": 0.018, "em": 0.013},
+    "ru": {"и": 0.036, "в": 0.032, "не": 0.017, "на": 0.016, "что": 0.012, "с": 0.012, "он": 0.008, "как": 0.008,
+           "а": 0.008, "это": 0.007, "по": 0.007, "к": 0.006},
+    "sv": {"och": 0.031, "i": 0.027, "att": 0.022, "det": 0.016, "som": 0.016, "en": 0.016, "på": 0.014, "av": 0.013,
+           "är": 0.013},
+}
+
 #: Words in a run that counts as repeated.
 RUN = 8
 
@@ -105,38 +120,54 @@ def _with_character_distance(df: DataFrame, body: Column) -> DataFrame:
         [F.col(f"_{name}") / size for name in PROSE_CHARACTERS], list(PROSE_CHARACTERS.values())))
 
 
-def _with_word_distance(df: DataFrame, body: Column) -> DataFrame:
-    """Distance to the nearest language; a common word right after itself counts once."""
-    listed = sorted({w for words in COMMON_WORDS.values() for w in words})
-    df = df.withColumn("_blanks", F.concat(F.lit(" "), blanks_only(body), F.lit(" ")))
-    df = df.withColumn("_seen", F.array(*(
+def _with_nearest(df: DataFrame, out: str, languages: dict[str, dict[str, float]], where: Column) -> DataFrame:
+    """Distance to the nearest of some languages; NULL, and no work, for other rows than ``where``."""
+    listed = sorted({w for words in languages.values() for w in words})
+    seen = f"{out}_seen"
+    df = df.withColumn(seen, F.when(where, F.array(*(
         (F.octet_length("_blanks") - F.octet_length(F.replace("_blanks", F.lit(f" {w} "), F.lit(""))))
-        / (len(w) + 2) / F.greatest(F.col("n_words"), F.lit(1)) for w in listed)))
+        / (len(w.encode()) + 2) / F.greatest(F.col("n_words"), F.lit(1)) for w in listed))))
     distances = []
-    for words in COMMON_WORDS.values():
-        shares = [F.col("_seen")[listed.index(w)] for w in words]
+    for words in languages.values():
+        shares = [F.col(seen)[listed.index(w)] for w in words]
         rest = F.greatest(1 - sum(shares[1:], shares[0]), F.lit(0.0))
         distances.append(js_distance([*shares, rest], [*words.values(), 1 - sum(words.values())]))
-    return df.withColumn("word_distance", F.least(*distances))
+    return df.withColumn(out, F.when(F.col(seen).isNotNull(), F.least(*distances)))
+
+
+def _with_word_distance(df: DataFrame, body: Column, near: float) -> DataFrame:
+    """Distance to the nearest language; a common word right after itself counts once.
+
+    Further languages are looked at only for texts that aren't ``near`` one of the first."""
+    df = df.withColumn("_blanks", F.concat(F.lit(" "), blanks_only(body), F.lit(" ")))
+    df = _with_nearest(df, "_first", COMMON_WORDS, F.lit(True))
+    df = _with_nearest(df, "_further", MORE_COMMON_WORDS, F.col("_first") > near)
+    return df.withColumn("word_distance", F.least("_first", "_further"))
 
 
-def score_quality(docs: DataFrame, text: str = "text", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def score_quality(docs: DataFrame, text: str = "text", limits: QualityLimits = QualityLimits(),
+                  lang: str = "lang") -> DataFrame:
     """Add the counts, both distances and the verdict ``kept`` to each row.
 
     Added: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     character_distance, word_distance, base_failed, kept``; input columns with
-    these names are replaced.  NULL and empty texts have no words and are
-    rejected.  Rows are judged one by one, so repeated rows get equal verdicts
+    these names are replaced.  ``lang`` names the column of language codes, if
+    there is one; texts without a code are compared with all languages.  NULL
+    and empty texts have no words and are rejected.  Rows are judged one by one, so repeated rows get equal verdicts
     and an empty table gives an empty result."""
     df = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     body = F.coalesce(F.col("_row")[text], F.lit(""))
-    df = _with_word_distance(_with_character_distance(_with_counts(df, body), body), body)
+    df = _with_word_distance(_with_character_distance(_with_counts(df, body), body), body,
+                             limits.max_word_distance)
     df = df.withColumn("base_failed", (F.col("n_words") < limits.min_words)
                        | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")))
     odd_characters = (F.col("_chars") >= limits.min_characters) & (
         F.col("character_distance") > limits.max_character_distance)
     odd_words = (F.col("n_words") >= limits.min_words_for_language) & (
         F.col("word_distance") > limits.max_word_distance)
+    if lang in docs.columns:
+        code = F.lower(F.regexp_extract(F.col("_row")[lang], "^[A-Za-z]*", 0))
+        odd_words = odd_words & F.coalesce(code.isin("", *COMMON_WORDS, *MORE_COMMON_WORDS), F.lit(True))
     df = df.withColumn("kept", ~F.col("base_failed") & ~odd_characters & ~odd_words)
     # A filter on the result would be pushed below each step and repeat its work; it stops at the generator.
     df = df.select("_row", F.inline(F.array(F.struct(*ADDED))))
@@ -145,4 +176,4 @@ def score_quality(docs: DataFrame, text: str = "text", limits: QualityLimits = Q
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document."""
-    return score_quality(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    return score_quality(read_table(spark, root, "documents").select("doc_id", "text", "lang")).drop("text", "lang")

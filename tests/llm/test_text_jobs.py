@@ -273,6 +273,23 @@ def test_quality_tells_prose_from_junk(spark):
     assert [r.doc_id for r in kept] == [1]
 
 
+def test_quality_keeps_prose_in_other_languages(spark):
+    # Made-up texts: words of each language in random order.
+    texts = {
+        "pl": "w w w i i na z się nie do to że jest rzeka kamień zielona lampa otwarty most woda rano list ogród niesie "
+              "małe okno nauczyciel papier zima droga mówi cichy stół rynek zawsze chleb północ dziecko pole",
+        "ru": "и и и в в в не на что с он как река камень зелёная лампа открытый мост вода утро письмо сад несёт "
+              "маленькое окно учитель бумага зима дорога говорит тихий стол рынок всегда хлеб север ребёнок поле",
+        "fi": "ja ja on ei että joki kivi vihreä lamppu avoin silta vesi aamu kirje puutarha kantaa pieni ikkuna opettaja "
+              "paperi talvi tie puhuu hiljainen pöytä tori aina leipä pohjoinen lapsi pelto",
+        "en": "river stone green lamp open bridge water morning letter garden small window teacher paper winter road quiet "
+              "table market bread north child story field ship silver answer music long hill night friend"}
+    rng = random.Random(6)
+    rows = [(lang, " ".join(rng.choices(text.split(), k=300))) for lang, text in texts.items()]
+    scored = quality.score_quality(spark.createDataFrame([*rows, (None, rows[0][1]), (None, rows[3][1])], "lang string, text string"))
+    assert [r.kept for r in scored.collect()] == [True, True, True, False, True, False]
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, prose(i, 200), f"s{min(i % 7, 3)}") for i in range(120)]
     got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
