@@ -3,8 +3,9 @@
 The mix has 2**m equally long slots.  Slot i has the van der Corput point of i
 (its binary digits mirrored), which falls into the share of one source; points
 of any stretch of slots are evenly spread, so every stretch of the mix has the
-sources in nearly their target shares.  A source's n-th slot takes the n-th
-block of its shuffled words, starting over when all are used.
+sources in nearly their target shares.  A slot on the border of shares is divided
+between their sources, however small.  A source's n-th slot takes the n-th block
+of its shuffled words, starting over when all are used, until its target is met.
 """
 
 from __future__ import annotations
@@ -52,11 +53,14 @@ def _mirrored(i: Column, bits: int) -> Column:
 
 
 def schedule(targets: DataFrame, bits: int) -> DataFrame:
-    """The 2**bits slots: ``slot``, source and ``turn``, the slot's number within its source."""
+    """The 2**bits slots: ``slot``, source and ``turn``, the slot's number within its source.
+
+    A slot that several sources share has a row for each."""
     upto = F.sum("target").over(Window.orderBy(*SOURCE).rowsBetween(Window.unboundedPreceding, 0))
-    share = lambda words: F.ceil(F.least(words / F.col("_total"), F.lit(1.0)) * (1 << bits) - 1e-6)
+    place = lambda words: F.least(words / F.col("_total"), F.lit(1.0)) * (1 << bits)
     slots = (targets.withColumn("_upto", upto)
-             .select(*SOURCE, share(F.col("_upto") - F.col("target")).alias("_from"), share(F.col("_upto")).alias("_to"))
+             .select(*SOURCE, F.floor(place(F.col("_upto") - F.col("target")) + 1e-6).alias("_from"),
+                     F.ceil(place(F.col("_upto")) - 1e-6).alias("_to"))
              .where("_from < _to")
              .select(*SOURCE, "_to", F.explode(F.sequence("_from", F.col("_to") - 1, F.lit(SPREAD).cast("long"))).alias("_at")))
     slots = (slots.repartition(*SOURCE, "_at")
@@ -97,7 +101,7 @@ def mix(docs: DataFrame) -> DataFrame:
                  F.floor(F.col("_first") / slot_words), F.floor((F.col("_end") - 1) / slot_words)))))
     edge = lambda turn: F.round(turn * slot_words).cast("long")
     taken = (spans.join(schedule(targets, bits), [*SOURCE, "turn"])
-             .withColumn("_words", F.least("_end", edge(F.col("turn") + 1)) - F.greatest("_first", edge(F.col("turn"))))
+             .withColumn("_words", F.least("_end", edge(F.col("turn") + 1), F.round("target").cast("long")) - F.greatest("_first", edge(F.col("turn"))))
              .groupBy(*SOURCE, "_start").agg(F.sum(F.greatest("_words", F.lit(0))).alias("_taken")))
     return (placed.join(taken, [*SOURCE, "_start"], "left")
             .select("doc_id", "size", "source_size", "target",

@@ -308,6 +308,16 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.mix(nothing).count() == 0 and mixing.mixed_rows(nothing).count() == 0
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    rows = [(i, prose(i, 400), "big") for i in range(30)] + [(100 + i, prose(i, 5 + i), f"tiny{i:02}") for i in range(20)]
+    taken, target = Counter(), {}
+    for r in mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        source = "big" if r.doc_id < 100 else r.doc_id
+        taken[source] += r.taken
+        target[source] = r.target
+    assert len(target) == 21 and all(taken[s] == pytest.approx(target[s], abs=1) and taken[s] > 0 for s in target)
+
+
 def test_length_totals(spark):
     sizes = [0, 3, 3, 5, 5000, 1500, 1500, None]
     own = [s or 0 for s in sizes]
