@@ -32,9 +32,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 
 #: Text is split and decoded in stretches of about so many bytes.
-STRETCH = 1 << 21
+STRETCH = 1 << 20
 #: Pieces a worker remembers; rarer ones beyond it are merged each time they occur.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 
 OTHER, LETTER, DIGIT, SPACE = range(4)
 # Symbols: a character's class, told apart further by what follows it.
