@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,12 +78,13 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
         kept = F.col("fingerprint").bitwiseAND(F.lit(half).cast("long")).bitwiseAND(F.bitwise_not(bits[k]))
         variants.append(kept.bitwiseOR(other if k >= 32 else F.shiftleft(other, 32)))
     indexed = prints.select("fingerprint", F.explode(F.array(*variants)).alias("variant"))
-    shared = cut_lineage(indexed.groupBy("variant").agg(
-        F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("n > 1"))
+    # Few variants are shared, so only this index is large; it is dealt out once.
+    shared = cut_lineage(indexed.withColumn("n", F.count("*").over(Window.partitionBy("variant"))).where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS
-    pairs = shared.where("n = 2").where(near).select("a", "b")
+    pairs = (shared.where("n = 2").groupBy("variant").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
+             .where(near).select("a", "b"))
 
-    crowded = indexed.join(shared.where("n > 2").select("variant"), "variant", "left_semi").select("fingerprint").distinct()
+    crowded = shared.where("n > 2").select("fingerprint").distinct()
     around = F.array(F.col("fingerprint"), *(F.col("fingerprint").bitwiseXOR(b) for b in bits))
     centred = cut_lineage(crowded).select(F.col("fingerprint").alias("a"), F.explode(around).alias("centre"))
     hubs = centred.groupBy("centre").agg(F.count("*").alias("n"), F.min("a").alias("b")).where("n > 1").drop("n")
