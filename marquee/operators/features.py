@@ -137,6 +137,12 @@ def user_movie_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
     return with_ratings.select(*cols).unionByName(only_events.select(*cols))
 
 
+def watched_pairs(events: DataFrame) -> DataFrame:
+    """Per (user, movie): how often the user viewed or clicked the movie, as ``rating``."""
+    seen = events.where(F.col("event_type").isin("view", "click") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    return seen.groupBy("user_id", "movie_id").agg(F.count("*").cast("float").alias("rating"))
+
+
 def movie_activity(events: DataFrame) -> DataFrame:
     """Per movie: event counts by exact type, distinct users and the last
     activity date.  The distinct count is planned as a two-level aggregation, so a

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 _PREFIX = "v"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -27,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
 
 def files_fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
     """Hash of a table's files (names, sizes, modification times) and ``extra``."""
-    fs, root = _fs(spark, path)
+    fs, root = file_system(spark, path)
     files = fs.listFiles(root, True)
     parts = [extra]
     while files.hasNext():
@@ -37,7 +38,7 @@ def files_fingerprint(spark: SparkSession, path: str, extra: str = "") -> str:
 
 
 def _versions(spark: SparkSession, table: str, complete_only: bool) -> list[str]:
-    fs, root = _fs(spark, table)
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return []
     out = []
