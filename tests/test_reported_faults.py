@@ -27,6 +27,23 @@ def test_fields_of_the_wrong_kind_and_trailing_text_are_null(spark):
     assert [r.event_time is not None for r in rows] == [True, True, True, False, False]
 
 
+def test_text_after_a_body_and_literal_numbers(spark):
+    good = '{"user_id": 1, "metadata": {"a": 4.50, "b": 1e2, "c": 12, "d": "x: 4.50, ", "e": [1, {}], "f": 0.00001, "g": null}}'
+    ends = ["", " \n", "] trailing", "} trailing", "]", "}", "] {}", ", 1", " {}"]
+    rows = parse_messages(_messages(spark, [good + end for end in ends])).orderBy("offset").collect()
+    assert [r.user_id for r in rows] == [1, 1] + [None] * (len(ends) - 2)
+    assert rows[0].metadata == {"a": "4.50", "b": "1e2", "c": "12", "d": "x: 4.50, ", "e": "[1,{}]", "f": "0.00001", "g": None}
+
+
+def test_retry_between_two_seen_copies_is_dropped(spark, tmp_path):
+    source, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
+    for minute in (30, 0, 10):
+        _messages(spark, ["same"]).withColumn("timestamp", F.lit(dt.datetime(2024, 3, 1, 12, minute))).withColumn(
+            "offset", F.lit(minute).cast("long")).coalesce(1).write.mode("append").parquet(source)
+        ingest.stream_dedup_events(spark, source, out, state, trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [0, 30]
+
+
 def test_first_copy_behind_the_watermark_is_kept(spark, tmp_path):
     source, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
     for hour, body in ((12, "a"), (17, "b"), (8, "late")):
