@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from marquee.operators import drift as drift_ops
 from marquee.operators import evaluation as eval_ops
 from marquee.operators import features as fops
+from marquee.operators.history import extend_movie_history
 from marquee.plans import recommend as rec_jobs
 from marquee.plans.drift import BASELINE, CURRENT, DATE_COL
 from marquee.plans.features import USER_MOVIE_INTERACTIONS_SQL
+from marquee.plans.sqlparts import event_time, utc_date
 from marquee.session import new_work_dir
 from marquee.sources.store import upsert_table
 from marquee.sources.tables import read_table
@@ -45,6 +47,13 @@ def feature_store_refresh(spark: SparkSession, root: str, store: str | None = No
     return tables["user_movie_features"]
 
 
+def movie_activity_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each movie's activity as known at the end of every day on which events of it arrived.
+
+    Called again with the same ``out``, it reads only events of days that aren't stored yet."""
+    return extend_movie_history(read_table(spark, root, "raw_events"), out or new_work_dir(spark, "movie_history"))
+
+
 def daily_model_cycle(spark: SparkSession, root: str, out: str | None = None,
                       as_of=AS_OF, max_rmse: float = 1.0) -> DataFrame:
     """Refresh features, train and evaluate a new run, gate the latest run, pick
@@ -102,3 +111,22 @@ SELECT coalesce(i.user_id, l.user_id) AS user_id, coalesce(i.movie_id, l.movie_i
        interaction_count, view_count, last_interaction, rating, rating_timestamp
 FROM i FULL OUTER JOIN l ON i.user_id = l.user_id AND i.movie_id = l.movie_id
 """
+
+MOVIE_ACTIVITY_HISTORY_SQL = f"""
+WITH e AS (SELECT movie_id, user_id, event_type, {utc_date('processed_at')} AS arrival_date,
+                  {event_time('event_timestamp')} AS t
+           FROM raw_events WHERE movie_id IS NOT NULL),
+d AS (SELECT arrival_date, movie_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'view') AS views,
+             count(*) FILTER (WHERE event_type = 'rating') AS ratings,
+             count(*) FILTER (WHERE event_type = 'click') AS clicks, max(t) AS t
+      FROM e GROUP BY ALL),
+f AS (SELECT movie_id, arrival_date, count(*) AS users
+      FROM (SELECT movie_id, user_id, min(arrival_date) AS arrival_date FROM e WHERE user_id IS NOT NULL GROUP BY ALL)
+      GROUP BY ALL)
+SELECT arrival_date, movie_id, CAST(sum(events) OVER w AS BIGINT) AS total_events,
+       CAST(sum(views) OVER w AS BIGINT) AS total_views, CAST(sum(ratings) OVER w AS BIGINT) AS total_ratings,
+       CAST(sum(clicks) OVER w AS BIGINT) AS total_clicks,
+       CAST(sum(coalesce(users, 0)) OVER w AS BIGINT) AS unique_users, {utc_date('max(t) OVER w')} AS last_activity_date
+FROM d LEFT JOIN f USING (movie_id, arrival_date)
+WINDOW w AS (PARTITION BY movie_id ORDER BY arrival_date)
+"""

@@ -71,22 +71,24 @@ def read_keyed(spark: SparkSession, table: str, version: int | None = None) -> D
     return _read_parts(spark, table, _parts_of(spark, table, version or max(versions(spark, table), default=None)))
 
 
-def merge_keyed(updates: DataFrame, table: str, keys: Sequence[str], description: str = "", parts: int = 64) -> DataFrame:
+def merge_keyed(updates: DataFrame, table: str, keys: Sequence[str], description: str = "", parts: int = 64,
+                split: Sequence[str] | None = None) -> DataFrame:
     """Merge ``updates`` by key and return the table: known keys are replaced, new ones added, others kept.
 
     The first call creates the table with its ``keys``, ``description``, columns and number of
     ``parts``; later calls keep these.  Keys of ``updates`` must be distinct and not NULL.
-    Merging the same rows again changes nothing."""
+    Parts are cut by a hash of all keys, or of those in ``split``: a table that gets new days is
+    split by day, so a new day leaves most others alone.  Merging the same rows again changes nothing."""
     spark, keys = updates.sparkSession, list(keys)
     known = describe(spark, table)
     if known is None:
-        known = {"keys": keys, "description": description, "parts": parts, "schema": updates.schema.jsonValue()}
+        known = {"keys": keys, "split": list(split or keys), "description": description, "parts": parts, "schema": updates.schema.jsonValue()}
         _add_json(spark, f"{table}/table.json", known)
     elif known["keys"] != keys:
         raise ValueError(f"{table} is keyed by {known['keys']}, not {keys}")
     columns = StructType.fromJson(known["schema"]).names
-    # Spread by hash, so parts are even and a worn key costs no more than others.
-    updates = updates.select(*columns, F.pmod(F.xxhash64(*keys), F.lit(known["parts"])).cast("int").alias(PART))
+    part = F.pmod(F.xxhash64(*known["split"]), F.lit(known["parts"])).cast("int").alias(PART)
+    updates = updates.select(*columns, part)
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assert_unique(updates, keys)
@@ -94,8 +96,7 @@ def merge_keyed(updates: DataFrame, table: str, keys: Sequence[str], description
         last = max(versions(spark, table), default=0)
         folders = _parts_of(spark, table, last)
         old = _read_parts(spark, table, {part: folder for part, folder in folders.items() if part in touched})
-        old = old.withColumn(PART, F.pmod(F.xxhash64(*keys), F.lit(known["parts"])).cast("int"))
-        merged = old.join(updates.select(*keys), keys, "left_anti").select(*columns, PART).unionByName(updates)
+        merged = old.join(updates.select(*keys), keys, "left_anti").select(*columns, part).unionByName(updates)
         folder = f"data/{uuid.uuid4().hex[:12]}"
         merged.repartition(PART).write.partitionBy(PART).parquet(f"{table}/{folder}")
     finally:
