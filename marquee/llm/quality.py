@@ -4,8 +4,8 @@ Two histograms of a text are compared with language references by
 Jensen-Shannon distance (base 2, so between 0 and 1): the shares of its
 character classes, and the shares of each language's most common words.  A
 text whose characters are far from prose, or whose words are far from every
-language, is rejected.  Texts labelled with a language that has no reference
-aren't judged by their words.  Short texts have unreliable histograms, so each
+language, is rejected.  Texts labelled with a language that has no reference,
+and texts mostly in letters without case, aren't judged by their words.  Short texts have unreliable histograms, so each
 comparison applies from a minimum length on.  A few counting rules come first.
 
 Everything is a column expression over one row: no shuffle, no Python.
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.common import blanks_only, read_table, words_of
 
-#: Typical shares of lower-case letters, capitals, digits, white space, sentence marks and the rest in prose.
+#: Typical shares of letters (but capitals), capitals, digits, white space, sentence marks and the rest in prose.
 PROSE_CHARACTERS = {"lower": 0.80, "upper": 0.02, "digit": 0.005, "space": 0.15, "mark": 0.02, "other": 0.005}
+#: The same for languages written without blanks between words.
+UNSPACED_CHARACTERS = {"lower": 0.915, "upper": 0.005, "digit": 0.01, "space": 0.01, "mark": 0.055, "other": 0.005}
 
 #: Approximate shares of the most common words in running text, by language.
 COMMON_WORDS = {
@@ -110,14 +112,19 @@ def _with_character_distance(df: DataFrame, body: Column) -> DataFrame:
     count = lambda others: F.length(F.regexp_replace("_rest", others, ""))
     df = df.withColumns({
         "n_symbols": count(r"[^#*$%&|<>]+").cast("long"), "_accented": count(r"[^\p{Ll}]+"),
-        "_upper": count(r"[^\p{Lu}]+"), "_digit": count(r"[^0-9]+"), "_mark": count(r"[^.,;:!?'\"()-]+"),
+        # Letters without case and the signs that belong to them, as in Arabic, Hindi or Chinese.
+        "_caseless": count(r"[^\p{Lo}\p{Lm}\p{M}]+"),
+        "_upper": count(r"[^\p{Lu}]+"), "_digit": count(r"[^0-9]+"), "_mark": count(r"[^.,;:!?'\"()\-،؛؟۔।。、，！？；：「」『』（）・]+"),
         "_gap": count(r"[^\t-\r]+"), "_space": F.col("_chars") - F.col("word_chars")})
-    df = df.withColumn("_lower", F.col("_chars") - F.length("_rest") - F.col("_space") + F.col("_gap") + F.col("_accented"))
+    df = df.withColumn("_lower", F.col("_chars") - F.length("_rest") - F.col("_space") + F.col("_gap") + F.col("_accented") + F.col("_caseless"))
     df = df.withColumn("_other", F.col("_chars") - sum(
         (F.col(f"_{name}") for name in ("upper", "digit", "mark", "space")), F.col("_lower")))
     size = F.greatest(F.col("_chars"), F.lit(1))
-    return df.withColumn("character_distance", js_distance(
-        [F.col(f"_{name}") / size for name in PROSE_CHARACTERS], list(PROSE_CHARACTERS.values())))
+    shares = F.array(*(F.col(f"_{name}") / size for name in PROSE_CHARACTERS))
+    df = df.withColumn("_shares", shares)
+    return df.withColumn("character_distance", F.least(*(
+        js_distance([F.col("_shares")[i] for i in range(len(reference))], list(reference.values()))
+        for reference in (PROSE_CHARACTERS, UNSPACED_CHARACTERS))))
 
 
 def _with_nearest(df: DataFrame, out: str, languages: dict[str, dict[str, float]], where: Column) -> DataFrame:
@@ -164,7 +171,7 @@ def score_quality(docs: DataFrame, text: str = "text", limits: QualityLimits = Q
     odd_characters = (F.col("_chars") >= limits.min_characters) & (
         F.col("character_distance") > limits.max_character_distance)
     odd_words = (F.col("n_words") >= limits.min_words_for_language) & (
-        F.col("word_distance") > limits.max_word_distance)
+        F.col("word_distance") > limits.max_word_distance) & (2 * F.col("_caseless") < F.col("_chars"))
     if lang in docs.columns:
         code = F.lower(F.regexp_extract(F.col("_row")[lang], "^[A-Za-z]*", 0))
         odd_words = odd_words & F.coalesce(code.isin("", *COMMON_WORDS, *MORE_COMMON_WORDS), F.lit(True))
