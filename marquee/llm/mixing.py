@@ -75,7 +75,8 @@ def mix(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id, text, source``.  Returned per row: ``doc_id, size``
     (words), ``source_size``, ``target`` (words wanted from its source), ``taken``
-    (words taken, repeats counted) and ``row_hash`` (of all columns).  NULL
+    (words taken, repeats counted), ``places`` (the slot in which each
+    pass over the text begins, for passes that take some of it) and ``row_hash`` (of all columns).  NULL
     sources are a source of their own; NULL and empty texts have size 0 and are
     not taken; repeated rows count as often as they occur."""
     rows = cut_lineage(docs.select(
@@ -100,23 +101,25 @@ def mix(docs: DataFrame) -> DataFrame:
              .withColumn("turn", F.explode(F.sequence(
                  F.floor(F.col("_first") / slot_words), F.floor((F.col("_end") - 1) / slot_words)))))
     edge = lambda turn: F.round(turn * slot_words).cast("long")
-    taken = (spans.join(schedule(targets, bits), [*SOURCE, "turn"])
+    # Both sides grow with the corpus, so neither may be sent to every task.
+    taken = (spans.join(schedule(targets, bits).hint("shuffle_merge"), [*SOURCE, "turn"])
              .withColumn("_words", F.least("_end", edge(F.col("turn") + 1), F.round("target").cast("long")) - F.greatest("_first", edge(F.col("turn"))))
-             .groupBy(*SOURCE, "_start").agg(F.sum(F.greatest("_words", F.lit(0))).alias("_taken")))
+             .where("_words > 0").groupBy(*SOURCE, "_start").agg(F.sum("_words").alias("_taken"), F.array_compact(F.array(*(
+                 F.min(F.when(F.col("_pass") == n, F.col("slot"))) for n in range(MOST_PASSES)))).alias("places")))
     return (placed.join(taken, [*SOURCE, "_start"], "left")
             .select("doc_id", "size", "source_size", "target",
                     F.when(F.col("size") > 0, F.coalesce("_taken", F.lit(0))).otherwise(0).cast("long").alias("taken"),
-                    "row_hash"))
+                    "row_hash", "places"))
 
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
-    """The texts of the mix, each as often as it is taken, rounded to whole texts."""
+    """The texts of the mix in its order, each as often as it is taken, rounded to whole texts."""
     share = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    copies = mix(docs).groupBy("row_hash").agg(F.sum(share).cast("int").alias("_copies")).where("_copies > 0")
-    return (hashed_rows(docs).dropDuplicates(["row_hash"]).join(copies, "row_hash")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*"))
+    uses = (mix(docs).select("row_hash", F.explode(F.slice("places", F.lit(1), share)).alias("_place")))
+    placed = hashed_rows(docs).dropDuplicates(["row_hash"]).join(uses, "row_hash")
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place", "row_hash").select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document the mix of all sources takes."""
-    return mix(read_table(spark, root, "documents").select("doc_id", "text", "source")).drop("row_hash")
+    return mix(read_table(spark, root, "documents").select("doc_id", "text", "source")).drop("row_hash", "places")
