@@ -35,7 +35,8 @@ STATES = 8
 SEGMENT = 64
 #: Texts of the sample on which the states are first told apart, with one passage of each.
 SAMPLE = 1500
-ROUNDS = 3
+#: Training on all texts ends when a round raises their log-likelihood by less than this part of it.
+LEAST_GAIN = 0.001
 END = b"\n"
 
 
@@ -44,6 +45,7 @@ class Hmm:
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray  # by symbol, then state
+    log: float = 0.0  # log10 likelihood of the runs that expected counts come from
 
     @classmethod
     def first(cls, counts: np.ndarray) -> Hmm:
@@ -74,6 +76,7 @@ class Hmm:
             back = before
             shares.append(forward[t - 1] * back)
         out.move *= self.move
+        out.log = float(sum(np.log10(scale).sum() for scale in scales))
         if forward:
             out.start += shares[-1].sum(0)
             symbols = np.concatenate([runs[t, :live[t]] for t in range(len(forward) - 1, -1, -1)])
@@ -165,7 +168,15 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     token_counts(docs.where(learn).select("text")).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "token").limit(HEAD).toPandas()
+    # Words are counted by size first, so only those above the bar travel.
+    size = F.floor(8 * F.log2("n"))
+    sizes, bar, words = counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect(), 0, 0
+    for r in sizes:
+        words += r.words
+        if words > HEAD:
+            bar = r.size + 1
+            break
+    head = counts.where(size >= bar).toPandas().sort_values(["n", "token"], ascending=[False, True])
     direct = head["n"].to_numpy()[:DIRECT].astype(float)
     others, kinds = total - direct.sum(), distinct - len(direct)
     shared = spark.sparkContext.broadcast((head["token"].to_numpy(np.int64), head["n"].to_numpy(np.int64)))
@@ -223,7 +234,7 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
 
 
 def _fit(texts: DataFrame, counts: np.ndarray) -> Hmm:
-    """Tell the states apart on a bounded sample, then refine them with the expected counts of all texts."""
+    """Tell the states apart on a bounded sample, then train on all texts until their likelihood stops rising."""
     size = 16 * SEGMENT
     at = 2 * F.pmod(F.xxhash64("symbols"), F.greatest(F.octet_length("symbols") / 2 - size, F.lit(0)).cast("long") + 1)
     sample = (texts.orderBy(F.xxhash64("symbols")).limit(SAMPLE)
@@ -239,20 +250,24 @@ def _fit(texts: DataFrame, counts: np.ndarray) -> Hmm:
             for batch in batches:
                 for at in range(0, batch.num_rows, 512):
                     part = now.expected(segments(_symbols(batch.column(0).slice(at, 512))))
-                    rows = np.concatenate([part.emit, part.move, part.start[None]])
+                    rows = np.concatenate([part.emit, part.move, part.start[None], np.full((1, STATES), part.log)])
                     total = rows if total is None else total + rows
             if total is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())],
                                                  ["at", *(f"s{k}" for k in range(STATES))])
         return run
 
-    for _ in range(ROUNDS):
+    reached = -np.inf
+    while True:
         sums = (texts.mapInArrow(collect(model), "at long, " + ", ".join(f"s{k} double" for k in range(STATES)))
                 .groupBy("at").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES))).orderBy("at").toPandas())
         if sums.empty:
             break
         rows = sums.drop(columns="at").to_numpy()
-        model = Hmm(rows[-1], rows[-1 - STATES:-1], rows[:-1 - STATES]).updated(counts)
+        model = Hmm(rows[-2], rows[-2 - STATES:-2], rows[:-2 - STATES]).updated(counts)
+        if not rows[-1, 0] - reached > -LEAST_GAIN * rows[-1, 0]:
+            break
+        reached = rows[-1, 0]
     return model
 
 

@@ -184,6 +184,29 @@ def test_forward_pass_sums_over_all_paths():
     assert two == pytest.approx(math.log10(state.sum())) and one == pytest.approx(math.log10(model.start @ model.emit[0]))
 
 
+def test_expected_counts_match_all_paths():
+    rng = np.random.default_rng(2)
+    counts = np.array([5.0, 2.0, 1.0])
+    model = markov.Hmm.first(counts)
+    runs = [rng.integers(0, 3, n) for n in (1, 3, 4)]
+    found = model.expected(markov.segments(runs))
+    start, move, emit, log = np.zeros(markov.STATES), np.zeros((markov.STATES,) * 2), np.zeros((3, markov.STATES)), 0.0
+    for run in runs:
+        paths = np.stack(np.meshgrid(*[range(markov.STATES)] * len(run), indexing="ij"), -1).reshape(-1, len(run))
+        weight = model.start[paths[:, 0]] * model.emit[run[0], paths[:, 0]]
+        for t in range(1, len(run)):
+            weight = weight * model.move[paths[:, t - 1], paths[:, t]] * model.emit[run[t], paths[:, t]]
+        log += math.log10(weight.sum())
+        weight /= weight.sum()
+        np.add.at(start, paths[:, 0], weight)
+        for t in range(len(run)):
+            np.add.at(emit[run[t]], paths[:, t], weight)
+            if t:
+                np.add.at(move, (paths[:, t - 1], paths[:, t]), weight)
+    for a, b in ((found.start, start), (found.move, move), (found.emit, emit), (found.log, log)):
+        assert np.allclose(a, b)
+
+
 def test_simhash_groups_match_brute_force(docs, nothing):
     def fingerprint(text):
         own = (text or "").encode().lower().split()
@@ -273,6 +296,26 @@ def test_quality_tells_prose_from_junk(spark):
     assert [r.doc_id for r in kept] == [1]
 
 
+def test_quality_keeps_scripts_without_capitals(spark):
+    # Everyday sentences made up for the test, each repeated with other words in between.
+    sentences = {
+        "ar": "ذهب الولد إلى المدرسة في الصباح، ثم عاد إلى البيت ليقرأ كتابا جديدا مع أخته الصغيرة.",
+        "hi": "लड़का सुबह स्कूल गया और फिर अपनी छोटी बहन के साथ नई किताब पढ़ने के लिए घर लौट आया।",
+        "he": "הילד הלך לבית הספר בבוקר, ואחר כך חזר הביתה כדי לקרוא ספר חדש עם אחותו הקטנה.",
+        "ko": "소년은 아침에 학교에 갔다가 여동생과 함께 새 책을 읽으려고 집으로 돌아왔다.",
+        "ja": "少年は朝学校に行き、それから妹と一緒に新しい本を読むために家に帰りました。 "}
+    rng = random.Random(4)
+    rows = []
+    for lang, sentence in sentences.items():
+        parts = sentence.split()
+        text = " ".join(sentence + " " + " ".join(rng.sample(parts, len(parts))) for _ in range(20))
+        rows += [(text, lang), (text, None)]
+    rows.append(("#$%& 0x1F |<>| " * 60, "ja"))
+    found = quality.score_quality(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert all(r.character_distance < 0.18 and (r.word_distance is None or r.base_failed or r.kept) for r in found[:-1])
+    assert found[-1].character_distance > 0.18
+
+
 def test_quality_keeps_prose_in_other_languages(spark):
     # Made-up texts: words of each language in random order.
     texts = {
@@ -308,6 +351,16 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert mixing.mix(nothing).count() == 0 and mixing.mixed_rows(nothing).count() == 0
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    rows = [(i, prose(i, 60), "en", f"s{i % 4}", 1, "", "", "") for i in range(1600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    wanted = {r.source: r.target for r in mixing.mix(docs).join(docs.select("doc_id", "source"), "doc_id").collect()}
+    mixed = [r.source for r in mixing.mixed_rows(docs).select("source").collect()]
+    for at in range(0, len(mixed) - 200, 200):
+        stretch = Counter(mixed[at:at + 200])
+        assert all(abs(stretch[s] / 200 - wanted[s] / sum(wanted.values())) < 0.08 for s in wanted)
+
+
 def test_small_sources_stay_in_the_mix(spark):
     rows = [(i, prose(i, 400), "big") for i in range(30)] + [(100 + i, prose(i, 5 + i), f"tiny{i:02}") for i in range(20)]
     taken, target = Counter(), {}
