@@ -44,8 +44,9 @@ def running_start(df: DataFrame, keys: list[str], order: str, value: str, out: s
     sums = cut.groupBy(*keys, "_range").agg(F.sum(value).alias("_sum"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(*keys, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
-    # Otherwise the join would keep this table's distribution, all ranges of a key in one task.
-    starts = starts.repartition(*keys, "_range")
+    # Otherwise the join would keep this table's distribution, all ranges of a key in one task.  The hint
+    # keeps Spark from sending rows to every task where it takes a large table for a small one.
+    starts = starts.repartition(*keys, "_range").hint("shuffle_merge")
     inside = (Window.partitionBy(*keys, "_range").orderBy(order, *ties)
               .rowsBetween(Window.unboundedPreceding, -1))
     return (cut.join(starts, [*keys, "_range"])
