@@ -3,7 +3,7 @@ validation, and dataset sizes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,9 +124,36 @@ def import_movies(movies: DataFrame):
     tagged = typed.join(counts, "movie_id", "left").withColumn(
         "reason",
         F.when(F.col("movie_id").isNull(), "null_movie_id")
-        .when(F.col("_n") > 1, "duplicate_movie_id")
-        .when(F.col("title").isNull() | (F.trim("title") == ""), "null_title"))
+        .when(F.col("_n") > 1, "duplicate_movie_id"))
     good = tagged.where(F.col("reason").isNull()).select(
         "movie_id", F.trim("title").alias("title"), genre_list("genres").alias("genres"), "year")
     bad = tagged.where(F.col("reason").isNotNull()).drop("_n")
     return good, bad
+
+
+RATING_LINE = "user_id,movie_id,rating,timestamp"
+MOVIE_FILE_SCHEMA = "movie_id long, title string, genres string, year int"
+#: How times are written in rating files: with an offset, so they mean the same everywhere.
+FILE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Empty fields are NULL, quoted ones keep every character.
+FILE_CSV = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def rating_lines(lines: DataFrame) -> DataFrame:
+    """Typed ratings from the text lines of rating files (column ``value``), one row per data line.
+
+    A line with another number of fields, an empty field, a field of another type or a rating outside
+    0.5 to 5 has NULL in all four columns and its text, unchanged, in ``rejected_line``."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken", "timestampFormat": FILE_TIME}
+    schema = f"{RATINGS_IMPORT_SCHEMA.simpleString()[7:-1].replace(':', ' ')}, broken string"
+    read = lines.where(F.col("value") != RATING_LINE).select("value", F.from_csv("value", schema, options).alias("r"))
+    read = read.select("value", "r.*")
+    good = F.col("broken").isNull() & rating_reject_reason().isNull()
+    return read.select(*(F.when(good, F.col(f.name)).alias(f.name) for f in RATINGS_IMPORT_SCHEMA), F.when(~good, F.col("value")).alias("rejected_line"))
+
+
+def catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of catalog files with a header, titles over several lines included; ``rejected_line`` holds the text of malformed ones."""
+    options = {**FILE_CSV, "emptyValue": "", "header": True, "multiLine": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "rejected_line"}
+    return spark.read.options(**options).schema(f"{MOVIE_FILE_SCHEMA}, rejected_line string").csv(path)

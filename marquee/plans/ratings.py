@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import features as fops
 from marquee.operators import ratings as ops
 from marquee.plans.features import USER_FEATURES_SQL
-from marquee.session import new_work_dir
+from marquee.session import cut_lineage, new_work_dir
 from marquee.sources.tables import read_table
 
 
@@ -40,6 +41,26 @@ def dataset_import(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/ratings")
 
 
+def import_files(spark: SparkSession, ratings_path: str, movies_path: str, out: str | None = None) -> DataFrame:
+    """Import ratings and the catalog from the CSV files they are delivered in.
+
+    Typed tables go to ``out`` (``ratings``, ``movies``), malformed lines of both files with their
+    text to ``rejected_lines``, and catalog rows whose movie_id is missing or repeated to
+    ``movies_rejected``.  Returns one row per line of the ratings file, good or not."""
+    out = out or new_work_dir(spark, "file_import")
+    ops.rating_lines(spark.read.text(ratings_path)).write.parquet(f"{out}/rating_lines")
+    lines = spark.read.parquet(f"{out}/rating_lines")
+    catalog = cut_lineage(ops.catalog_file(spark, movies_path))
+    good, bad = ops.import_movies(catalog.where("rejected_line is null"))
+    lines.where("rejected_line is null").drop("rejected_line").write.parquet(f"{out}/ratings")
+    good.write.parquet(f"{out}/movies")
+    bad.write.parquet(f"{out}/movies_rejected")
+    rejected = (table.where("rejected_line is not null").select(F.lit(name).alias("file"), "rejected_line")
+                for name, table in (("ratings", lines), ("movies", catalog)))
+    next(rejected).unionByName(next(rejected)).write.parquet(f"{out}/rejected_lines")
+    return lines
+
+
 RATINGS_CLEAN_SQL = """
 SELECT user_id, movie_id, rating FROM ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
