@@ -266,6 +266,43 @@ def test_recurring_lines_stay_in_the_first_document(spark, docs, nothing):
     assert lines.drop_recurring_lines(docs).count() == len(ODD) and lines.drop_recurring_lines(nothing).count() == 0
 
 
+def recurring_lines_by_hand(rows, tree):
+    """What stays of each document, comparing every line with all others."""
+    def form(line):
+        parts = words(line)
+        masked = ["*" if re.search("[0-9]", w) else w for w in parts]
+        return tuple(masked if any(c.isalpha() for w in masked for c in w) else parts)
+
+    first, slots = {}, {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            first[form(line)] = min(i, first.get(form(line), i))
+    open_at = lambda f: [(len(f), k, f[:k] + f[k + 1:]) for k in range(tree.leading, len(f)) if len(f) >= tree.min_varying_words]
+    for f, i in first.items():
+        for slot in open_at(f):
+            slots.setdefault(slot, set()).add(i)
+    earliest = lambda f: min([first[f]] + [min(slots[s]) for s in open_at(f) if len(slots[s]) >= tree.min_documents])
+    return {i: "\n".join(x for x in text.split("\n") if len(form(x)) < tree.min_words or earliest(form(x)) >= i)
+            for i, text in rows}
+
+
+def test_one_word_may_vary_where_many_documents_differ_only_there(spark):
+    notice = "Notice: the house of {} Smith is for sale from {} on"
+    names = ["Anna", "Bert", "Carla", "Dora"]
+    rows = [(i, notice.format(name, i) + f"\nwords of {name} alone") for i, name in enumerate(names, 1)]
+    rows += [(5, "Notice:  the house\tof Emil Smith is for sale from 8 on "), (6, notice.format("Anna", 3).replace("sale", "rent")),
+             (7, notice.format("Fred", 3).replace("house", "shop"))]
+    rng = random.Random(5)
+    # Made-up lines over few words, so that many differ in one place, at either end and in the middle.
+    rows += [(i, "\n".join(" ".join(rng.choice("abc" if k % 3 else "a") for k in range(rng.choice([3, 5, 6, 7, 9])))
+                           for _ in range(4))) for i in range(10, 60)]
+    for tree in (lines.TemplateTree(), lines.TemplateTree(leading=3, min_varying_words=5, min_documents=4)):
+        got = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), tree=tree).collect()
+        assert {r.doc_id: r.text for r in got} == recurring_lines_by_hand(rows, tree)
+    assert recurring_lines_by_hand(rows, lines.TemplateTree())[4] == "words of Dora alone"
+    assert [recurring_lines_by_hand(rows, lines.TemplateTree())[i] for i in (5, 6, 7)] == ["", rows[5][1], rows[6][1]]
+
+
 def test_lines_that_differ_in_a_word_all_stay(spark):
     start = "the old bridge over the river was closed in "
     rows = [(1, start + "spring for repairs\n12 7 2020\n1 | 2 | 3\n4 5 6"), (2, start + "winter after storms\n13 8 2021\n7 | 8 | 9\n4 5 6"),
