@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import join_hot, read_table, words_of
+from marquee.llm.common import join_hot, read_table
 from marquee.session import cut_lineage
 
 VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
@@ -40,11 +40,18 @@ class TemplateTree:
     min_documents: int = 3
 
 
+def _plain_lines(text: Column) -> Column:
+    """The lines of a text with single blanks as the only white space."""
+    for gap in "\t\v\f\r":
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return F.split(F.when(text.contains("  "), F.regexp_replace(text, " {2,}+", " ")).otherwise(text), "\n")
+
+
 def _form(line: Column) -> Column:
-    """The line's words joined by single blanks, those with digits as ``*``."""
-    line = F.array_join(words_of(line), " ")
+    """The words of a plain line, those with digits as ``*``."""
+    line = F.trim(line)
     constant = F.regexp_replace(line, VARIABLE, "*")
-    return F.when(line.rlike("[0-9]") & constant.rlike(r"\p{L}"), constant).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.when(constant.rlike(r"\p{L}"), constant).otherwise(line)).otherwise(line)
 
 
 def _words_up_to(form: str, count: Column) -> Column:
@@ -54,8 +61,10 @@ def _words_up_to(form: str, count: Column) -> Column:
 
 def _placed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's place in the tree: number of words, hashes of all words and of either half with the leading words."""
-    lines = rows.select("id", "hash", F.posexplode("lines").alias("at", "line"))
-    lines = lines.select("id", "hash", "at", _form(F.col("line")).alias("form"))
+    # The outer form spares Spark a test for empty lists, which would split every text again.
+    lines = rows.select("id", "hash", F.posexplode_outer(_plain_lines(F.col("text"))).alias("at", "line"))
+    # Filters stop at a generator, so the form is worked out once.
+    lines = lines.select("id", "hash", "at", F.explode(F.array(_form(F.col("line")))).alias("form"))
     lines = lines.withColumn("words", F.octet_length("form") - F.octet_length(F.replace("form", F.lit(" "), F.lit(""))) + 1)
     half = F.floor(F.col("words") / 2)
     long = F.col("words") >= tree.min_varying_words
@@ -75,11 +84,14 @@ def _with_one_varying_word(rows: DataFrame, forms: DataFrame, tree: TemplateTree
     # Lines that differ in one word agree in the other half; all others are done with here.
     crowded = cut_lineage(halves.groupBy(*branch).agg(F.count("*").alias("n")).where(F.col("n") >= tree.min_documents))
     near = cut_lineage(join_hot(halves, crowded, branch, "n", ["h1"])
-                       .select(*FORM, "side", "first", F.col("first").alias("id"), F.col("first_at").alias("at")))
-    if near.count() <= SENT:
+                       .groupBy(F.col("first").alias("id"))
+                       .agg(F.collect_list(F.struct(*FORM, "side", "first", "first_at")).alias("near")))
+    if (near.agg(F.sum(F.size("near"))).first()[0] or 0) <= SENT:
         near = F.broadcast(near)
-    texts = (rows.select("id", F.posexplode("lines").alias("at", "line")).join(near, ["id", "at"])
-             .select(*FORM, "side", "first", _form(F.col("line")).alias("form"))
+    # Only the documents that were the first with such a line are split again.
+    texts = (rows.select("id", "text").join(near, "id").select(_plain_lines(F.col("text")).alias("lines"), "near")
+             .select("lines", F.inline_outer("near"))
+             .select(*FORM, "side", "first", F.explode(F.array(_form(F.get("lines", F.col("first_at"))))).alias("form"))
              .where(F.xxhash64("form") == F.col("h1")).dropDuplicates([*FORM, "side"]))
     # A line's hash is made of its words' hashes, so that any one of them can be taken out again.
     hashes = F.transform(F.split("form", " "), lambda word, i: F.xxhash64(word, i))
@@ -108,7 +120,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", tree: TemplateTree
     all go becomes empty, other columns are kept."""
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), order.alias("id"),
-                       F.xxhash64(text).alias("hash"), F.split(F.col(text), "\n").alias("lines"))
+                       F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     lines = cut_lineage(_placed_lines(rows, tree))
     forms = cut_lineage(lines.groupBy(*FORM).agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"), F.min_by("at", "id").alias("first_at"),
@@ -120,7 +132,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", tree: TemplateTree
     later = (join_hot(lines.select("id", "hash", "at", *FORM), recurring, FORM, "n", ["id", "at"]).where("id > first")
              .groupBy("id", "hash").agg(F.collect_set("at").alias("drop")))
     # Texts are matched by id and hash; only line numbers travel.
-    found = rows.join(later, ["id", "hash"], "left")
+    found = rows.drop("text").join(later, ["id", "hash"], "left").withColumn("lines", F.split(F.col("row")[text], "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drop")
     shorter = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     count = lambda c: F.when(F.col(c).isNull(), 0).otherwise(F.size(c))
