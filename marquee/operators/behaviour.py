@@ -1,4 +1,4 @@
-"""What users do next: follow-up viewings, weekly retention and conversion."""
+"""What users do next: follow-up viewings, sessions, weekly retention and conversion."""
 
 from __future__ import annotations
 
@@ -33,6 +33,38 @@ def watch_next(events: DataFrame, k: int = 10) -> DataFrame:
             .select("movie_id", "rank", "next_movie_id", "users"))
 
 
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's sessions: longest runs of events that come at most ``gap_minutes`` after one another.
+
+    Repeated events count once.  Runs are found within a user's day, and only
+    the ends of days are then compared, so a very active user is spread over as
+    many tasks as there are active days."""
+    longer = lambda t, before: F.unix_micros(t) - F.unix_micros(before) > gap_minutes * 60_000_000
+    distinct = (events.where(F.col("user_id").isNotNull())
+                .select("user_id", "movie_id", "event_type", parse_event_time("event_timestamp").alias("t"))
+                .where(F.col("t").isNotNull()).withColumn("day", floor_to("t", "day"))
+                .repartition("user_id", "day").distinct())
+    in_day = Window.partitionBy("user_id", "day").orderBy("t")
+    opened = distinct.withColumn("opened", F.when(longer(F.col("t"), F.lag("t").over(in_day)), F.col("t")))
+    # NULL for the run that opens the day, which may go on from an earlier day.
+    runs = opened.withColumn("run", F.max("opened").over(in_day))
+    parts = runs.groupBy("user_id", "day", "run", "movie_id").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "view").alias("views"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = parts.groupBy("user_id", "day").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("run").alias("last_run"))
+    yesterday = F.lag("last").over(by_day)
+    days = days.withColumn("new", F.when(yesterday.isNull() | longer(F.col("first"), yesterday), F.col("first")))
+    going_on = F.last(F.coalesce("last_run", "new"), ignorenulls=True).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1))
+    openings = days.select("user_id", "day", F.coalesce("new", going_on).alias("opening"))
+    return (parts.join(openings, ["user_id", "day"])
+            .groupBy("user_id", F.coalesce("run", "opening").alias("session_start"))
+            .agg(F.max("last").alias("session_end"), F.sum("events").alias("events"),
+                 F.count_distinct("movie_id").alias("movies"), F.sum("views").alias("views")))
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Of the users first seen in a week (Monday, UTC), how many are active in each later week."""
     week = utc_date(floor_to(parse_event_time("event_timestamp"), "week"))

@@ -13,6 +13,10 @@ def watch_next(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.watch_next(read_table(spark, root, "raw_events"), k)
 
 
+def user_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    return ops.user_sessions(read_table(spark, root, "raw_events"), gap_minutes)
+
+
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     return ops.weekly_retention(read_table(spark, root, "raw_events"))
 
@@ -36,6 +40,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY users DESC, ne
 SELECT movie_id, CAST(rk AS INTEGER) AS rank, next_movie_id, users FROM r WHERE rk <= 10
 """
 
+USER_SESSIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, movie_id, event_type, {_ET} AS t FROM raw_events WHERE user_id IS NOT NULL),
+g AS (SELECT *, coalesce(epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY user_id ORDER BY t)) > 1800000000, true) AS opens
+      FROM e WHERE t IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY t) AS session FROM g)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS events,
+       count(DISTINCT movie_id) AS movies, count(*) FILTER (WHERE event_type = 'view') AS views
+FROM s GROUP BY user_id, session
+"""
+
 WEEKLY_RETENTION_SQL = f"""
 WITH e AS (SELECT user_id, {_ET} AS t FROM raw_events WHERE user_id IS NOT NULL),
 w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {utc_date('t')}) AS DATE) AS week FROM e WHERE t IS NOT NULL),
