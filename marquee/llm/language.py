@@ -25,6 +25,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
 UNKNOWN = "und"
+#: Tasks that choose the training texts of a language.
+SLOTS = 64
 
 
 def has_letter(text: str) -> bool:
@@ -118,13 +120,18 @@ def fit_languages(labelled: DataFrame, per_language: int = 600, samples: int = 4
     """Train on ``samples`` windows of up to ``per_language`` texts of each ``lang``, chosen by hash.
 
     ``labelled`` has ``text`` and ``lang``; rows where either is NULL are left
-    out.  Without any labelled text the network knows only ``und``."""
+    out, and copies of a text count once.  Without any labelled text the network
+    knows only ``und``."""
     at = lambda k: F.pmod(F.xxhash64("text", F.lit(k)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
     parts = F.array(*(F.substring(F.col("text"), (at(k) + 1).cast("int"), F.lit(WINDOW)) for k in range(samples)))
-    picked = (labelled.where("lang is not null and text is not null")
-              .select("lang", parts.alias("parts"), F.xxhash64("text").alias("_order"))
-              .withColumn("_n", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
-              .where(F.col("_n") <= per_language).orderBy("lang", "_n").select("lang", "parts").collect())
+    known = labelled.where("lang is not null and text is not null").withColumn("_order", F.xxhash64("text"))
+    # A common language is first narrowed down in many slots, so no task meets all of its texts.
+    first = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy("_order"))
+    chosen = (known.select("lang", "_order").distinct().withColumn("_slot", F.pmod("_order", F.lit(SLOTS)))
+              .withColumn("_n", first("_slot")).where(F.col("_n") <= per_language)
+              .withColumn("_n", first()).where(F.col("_n") <= per_language).drop("_slot"))
+    picked = (known.select("lang", "_order", parts.alias("parts")).join(F.broadcast(chosen), ["lang", "_order"])
+              .dropDuplicates(["lang", "_order"]).orderBy("lang", "_n").select("lang", "parts").collect())
     labels = sorted({r["lang"] for r in picked}) or [UNKNOWN]
     texts = [(p.encode()[:WINDOW], labels.index(r["lang"])) for r in picked for p in r["parts"] if has_letter(p)]
     windows = np.frombuffer(b"".join(windows_of(t) for t, _ in texts), np.uint8).reshape(-1, WINDOW)
@@ -134,7 +141,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 600, samples: int = 4
 def predict_languages(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score``, its probability.
 
-    NULL texts and texts without a letter are ``und`` with score 0."""
+    NULL texts and texts without a letter are ``und`` with score 0.  Of equally
+    likely languages the first in code-point order is taken.  Equal texts get equal
+    answers."""
     ship_package(docs.sparkSession)
     names = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     schema = T.StructType([*(docs.schema[c] for c in names), T.StructField("lang_pred", T.StringType()),
