@@ -71,11 +71,14 @@ def context_assemble(users: DataFrame, hits: DataFrame, movie_ctx: DataFrame) ->
     return u.select("request_id", F.array_join(F.concat(head, tail), "\n").alias("context"))
 
 
-def prompt_build(messages: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Fill the chat prompt template with each message and its context."""
+def prompt_build(messages: DataFrame, contexts: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
+    """Fill a prompt template with each message and its context.
+
+    The first ``%s`` of ``template`` takes the message and the second one the
+    context; ``%1$s`` and ``%2$s`` name them in any order.  A percent sign is ``%%``."""
     m = messages.join(contexts, "request_id", "left")
     return m.select("request_id", "user_id", F.col("query_text").alias("message"), "context",
-                    F.format_string(PROMPT_TEMPLATE, F.coalesce("query_text", F.lit("")),
+                    F.format_string(template, F.coalesce("query_text", F.lit("")),
                                     F.coalesce("context", F.lit(""))).alias("prompt"))
 
 

@@ -316,7 +316,7 @@ def stored_pair_features(events: DataFrame, ratings: DataFrame) -> DataFrame:
 def genre_weekly_activity(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Per ISO week (UTC, Monday start) and catalog genre (split on '|' as stored):
     events on the genre's movies and their distinct users.  Events are counted
-    per movie first, so the genre explode multiplies keyed rows, not raw events."""
+    per movie and user first, so the genre explode multiplies keyed rows, not raw events."""
     from marquee.functions.time import floor_to
 
     t = parse_event_time("event_timestamp")
@@ -328,7 +328,7 @@ def genre_weekly_activity(events: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = ev.groupBy("week_start", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = per_movie.join(genres, "movie_id").groupBy("week_start", "genre").agg(
         F.sum("_n").alias("events"))
-    users = (ev.where(F.col("user_id").isNotNull()).select("week_start", "movie_id", "user_id")
+    users = (ev.where(F.col("user_id").isNotNull()).select("week_start", "movie_id", "user_id").distinct()
              .join(genres, "movie_id").groupBy("week_start", "genre")
              .agg(F.count_distinct("user_id").alias("users")))
     return counts.join(users, ["week_start", "genre"], "left").select(

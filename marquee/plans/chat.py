@@ -40,17 +40,17 @@ def context_assemble(spark: SparkSession, root: str) -> DataFrame:
     return ops.context_assemble(users, hits, movie_ctx)
 
 
-def prompt_build(spark: SparkSession, root: str) -> DataFrame:
+def prompt_build(spark: SparkSession, root: str, template: str = ops.PROMPT_TEMPLATE) -> DataFrame:
     """The language-model prompt per chat request with a user."""
     t, users, _, hits, movie_ctx = _parts(spark, root)
     contexts = ops.context_assemble(users, hits, movie_ctx)
     messages = (t["api_requests"].where(F.col("endpoint") == "chat")
                 .join(users.select("request_id"), "request_id", "left_semi")
                 .select("request_id", "user_id", "query_text"))
-    return ops.prompt_build(messages, contexts)
+    return ops.prompt_build(messages, contexts, template)
 
 
-def chat_batch(spark: SparkSession, root: str, generator=None) -> DataFrame:
+def chat_batch(spark: SparkSession, root: str, generator=None, template: str = ops.PROMPT_TEMPLATE) -> DataFrame:
     """Answer every chat request with a user: intent, mentioned genres, the five
     hits with titles, the prompt and the generated (or default) response."""
     t, users, intents, hits, movie_ctx = _parts(spark, root)
@@ -58,7 +58,7 @@ def chat_batch(spark: SparkSession, root: str, generator=None) -> DataFrame:
     reqs = (t["api_requests"].where(F.col("endpoint") == "chat")
             .join(users.select("request_id"), "request_id", "left_semi")
             .select("request_id", "user_id", "conversation_id", "query_text"))
-    prompts = ops.prompt_build(reqs.select("request_id", "user_id", "query_text"), contexts)
+    prompts = ops.prompt_build(reqs.select("request_id", "user_id", "query_text"), contexts, template)
     hit_list = (hits.join(movie_ctx, "movie_id", "left")
                 .groupBy("request_id")
                 .agg(F.array_sort(F.collect_list(F.struct("rank", "movie_id", "title", "score")))

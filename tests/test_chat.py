@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from marquee.operators import chat as ops
 from marquee.operators.chat import DEFAULT_RESPONSE, PROMPT_TEMPLATE
 from marquee.plans import chat
 from tests.frames import assert_matches_sql, duck
@@ -46,3 +47,11 @@ def test_prompt_and_batch(spark):
     assert all(b.response == DEFAULT_RESPONSE and len(b.hits) <= 5 for b in batch)
     echoed = chat.chat_batch(spark, root, generator=lambda ps: [p[:8] for p in ps]).collect()
     assert all(b.response == "A member" for b in echoed)
+
+
+def test_prompt_template_can_be_chosen(spark):
+    # Made-up chat messages.
+    messages = spark.createDataFrame([(1, 5, "100% fun?"), (2, 6, None)], "request_id long, user_id long, query_text string")
+    contexts = spark.createDataFrame([(1, "User ID: 5")], "request_id long, context string")
+    got = ops.prompt_build(messages, contexts, "%2$s | 50%% | %1$s").orderBy("request_id").collect()
+    assert [r.prompt for r in got] == ["User ID: 5 | 50% | 100% fun?", " | 50% | "]
