@@ -4,6 +4,10 @@ Each stage takes what the one before kept, written as Parquet and read again:
 low-quality documents go, lines that earlier documents have go, one document of
 each group of near duplicates stays, sources are mixed to their target weights,
 and the mix is packed into fixed-length sequences.
+
+NULL, empty and blank texts have no words and go with the first stage.  Of repeated
+rows one stays, NULL ids come last where the earliest document counts, and an
+empty table gives an empty result.  Columns besides those of documents are carried along up to the packing.
 """
 
 from __future__ import annotations
