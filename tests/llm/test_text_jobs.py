@@ -86,6 +86,13 @@ def test_languages_are_learned(spark, docs, nothing):
     assert language.predict_languages(nothing, language.fit_languages(nothing)).count() == 0
 
 
+def test_copies_of_a_text_do_not_crowd_out_others_in_training(spark):
+    rows = [(prose(i, 60), "en" if i % 2 else "de") for i in range(12)]
+    fit = lambda texts: language.fit_languages(spark.createDataFrame(texts, "text string, lang string"), per_language=4)
+    once, often = fit(rows), fit([(t, lang) for i, (t, lang) in enumerate(rows) for _ in range(1 + 9 * (i % 3))])
+    assert all(np.array_equal(a, b) for a, b in zip(once.parameters(), often.parameters(), strict=True))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     data = {i: rng.normal(size=8).round(3).tolist() for i in range(300)}
