@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import asof
 from marquee.operators import features as ops
 from marquee.plans.sqlparts import event_time, utc_date
 from marquee.session import new_work_dir
@@ -85,6 +86,15 @@ def user_profile_summary(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "ratings"))
 
 
+def training_set_asof(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the training table of a ranking model: every rating with what was known of
+    its user and movie just before it."""
+    out = out or new_work_dir(spark, "training_set")
+    rows = asof.training_set_asof(read_table(spark, root, "ratings"), read_table(spark, root, "raw_events"))
+    rows.write.parquet(f"{out}/table")
+    return spark.read.schema(rows.schema).parquet(f"{out}/table")
+
+
 def members_activity_segments(spark: SparkSession, root: str) -> DataFrame:
     return ops.members_activity_segments(read_table(spark, root, "members"),
                                          read_table(spark, root, "raw_events"))
@@ -257,3 +267,23 @@ g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM
 SELECT w.week_start, g.genre, count(*) AS events, count(DISTINCT w.user_id) AS users
 FROM w JOIN g ON w.movie_id = g.movie_id GROUP BY ALL
 """
+
+TRAINING_SET_ASOF_SQL = f"""
+WITH r AS (SELECT user_id, movie_id, rating, "timestamp" FROM ratings
+           WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan(rating)),
+e AS (SELECT user_id, movie_id, {_ET} AS t FROM raw_events),
+ur AS (SELECT user_id, "timestamp" AS t, sum(count(*)) OVER w AS n, sum(sum(CAST(rating AS DOUBLE))) OVER w AS s
+       FROM r GROUP BY user_id, "timestamp" WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp")),
+mr AS (SELECT movie_id, "timestamp" AS t, sum(count(*)) OVER w AS n, sum(sum(CAST(rating AS DOUBLE))) OVER w AS s
+       FROM r GROUP BY movie_id, "timestamp" WINDOW w AS (PARTITION BY movie_id ORDER BY "timestamp")),
+ue AS (SELECT user_id, t, sum(count(*)) OVER (PARTITION BY user_id ORDER BY t) AS n FROM e WHERE t IS NOT NULL GROUP BY user_id, t),
+me AS (SELECT movie_id, t, sum(count(*)) OVER (PARTITION BY movie_id ORDER BY t) AS n FROM e WHERE t IS NOT NULL GROUP BY movie_id, t)
+SELECT r.user_id, r.movie_id, r.rating, r."timestamp",
+       CAST(coalesce(ur.n, 0) AS BIGINT) AS user_ratings, ur.s / ur.n AS user_avg_rating,
+       CAST(coalesce(mr.n, 0) AS BIGINT) AS movie_ratings, mr.s / mr.n AS movie_avg_rating,
+       CAST(coalesce(ue.n, 0) AS BIGINT) AS user_events, CAST(coalesce(me.n, 0) AS BIGINT) AS movie_events
+FROM r ASOF LEFT JOIN ur ON r.user_id = ur.user_id AND r."timestamp" > ur.t
+       ASOF LEFT JOIN mr ON r.movie_id = mr.movie_id AND r."timestamp" > mr.t
+       ASOF LEFT JOIN ue ON r.user_id = ue.user_id AND r."timestamp" > ue.t
+       ASOF LEFT JOIN me ON r.movie_id = me.movie_id AND r."timestamp" > me.t
+"""

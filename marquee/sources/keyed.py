@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,22 @@ def read_keyed(spark: SparkSession, table: str, version: int | None = None) -> D
     return _read_parts(spark, table, _parts_of(spark, table, version or max(versions(spark, table), default=None)))
 
 
+def _part_number(known: dict) -> Column:
+    return F.pmod(F.xxhash64(*known["split"]), F.lit(known["parts"])).cast("int").alias(PART)
+
+
+def read_matching(keys: DataFrame, table: str) -> DataFrame:
+    """Rows of the latest version whose values of the columns of ``keys`` occur there.
+
+    ``keys`` must have the columns by which the table is split, in the table's types; only
+    the parts that can hold them are read."""
+    spark = keys.sparkSession
+    folders = _parts_of(spark, table, max(versions(spark, table), default=None))
+    touched = {str(r[0]) for r in keys.select(_part_number(describe(spark, table))).distinct().collect()}
+    rows = _read_parts(spark, table, {part: folder for part, folder in folders.items() if part in touched})
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def merge_keyed(updates: DataFrame, table: str, keys: Sequence[str], description: str = "", parts: int = 64,
                 split: Sequence[str] | None = None) -> DataFrame:
     """Merge ``updates`` by key and return the table: known keys are replaced, new ones added, others kept.
@@ -87,7 +103,7 @@ def merge_keyed(updates: DataFrame, table: str, keys: Sequence[str], description
     elif known["keys"] != keys:
         raise ValueError(f"{table} is keyed by {known['keys']}, not {keys}")
     columns = StructType.fromJson(known["schema"]).names
-    part = F.pmod(F.xxhash64(*known["split"]), F.lit(known["parts"])).cast("int").alias(PART)
+    part = _part_number(known)
     updates = updates.select(*columns, part)
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
