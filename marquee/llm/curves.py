@@ -72,11 +72,19 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def levelled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector over a power of two that brings its largest component near 1.
+
+    This changes no digit of a cosine, but keeps the squares of huge and tiny components in range."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def curve_keys(vectors: np.ndarray, curve: int, setup: Curves) -> np.ndarray:
     """Key of each vector's direction on one curve."""
     size = vectors.shape[1]
     rng = np.random.default_rng([curve, size])
     axes = np.linalg.qr(rng.normal(size=(size, min(size, setup.projections))))[0]
+    vectors = levelled(vectors)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     spread = 3 / np.sqrt(size)
     places = (unit @ axes + spread) / (2 * spread) * 0.8 + rng.uniform(0, 0.2, axes.shape[1])
@@ -144,11 +152,11 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, setup: Curves = Curve
             x = items[items["v"].map(len) == size].drop_duplicates("id").sort_values("id")
             if x.empty:
                 continue
-            b = np.stack(x["v"])
+            b = levelled(np.stack(x["v"]))
             lengths, step = np.linalg.norm(b, axis=1), max(1, SCORES // len(b))
             for at in range(0, len(q), step):
                 some = q.iloc[at:at + step]
-                a = np.stack(some["qv"])
+                a = levelled(np.stack(some["qv"]))
                 score = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / lengths
                 row, column = best_pairs(score, k + 1)
                 found.append(pd.DataFrame({"q": some["q"].to_numpy()[row], "id": x["id"].to_numpy()[column],

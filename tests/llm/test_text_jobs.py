@@ -93,6 +93,19 @@ def test_copies_of_a_text_do_not_crowd_out_others_in_training(spark):
     assert all(np.array_equal(a, b) for a, b in zip(once.parameters(), often.parameters(), strict=True))
 
 
+def test_huge_and_tiny_vectors_have_neighbours(spark):
+    # Vectors made up for the test: the squares of most components don't fit a double.
+    rng = np.random.default_rng(4)
+    plain = rng.normal(size=(60, 8))
+    scaled = plain * 10.0 ** rng.choice([-200, 0, 200], (60, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(scaled)], "vec_id long, embedding array<double>")
+    unit = plain / np.linalg.norm(plain, axis=1, keepdims=True)
+    got = curves.nearest(table, "vec_id % 20 = 0").orderBy("query_id", "rank").collect()
+    want = [(q, i) for q in (0, 20, 40) for i in np.argsort(-unit @ unit[q]) if i != q]
+    assert [(r.query_id, r.vec_id) for r in got] == [pair for q in (0, 20, 40) for pair in [p for p in want if p[0] == q][:5]]
+    assert all(abs(r.score - unit[r.query_id] @ unit[r.vec_id]) < 1e-12 for r in got)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     data = {i: rng.normal(size=8).round(3).tolist() for i in range(300)}
