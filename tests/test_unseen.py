@@ -97,3 +97,13 @@ def test_an_update_rewrites_only_its_parts(spark, tmp_path):
     with pytest.raises(ValueError):
         keyed.merge_keyed(update, table, ["v"])
     assert keyed.merge_keyed(update.limit(0), table, ["id"]).count() == 501
+
+
+def test_items_that_cannot_reach_a_list_are_not_scored(monkeypatch):
+    monkeypatch.setattr(unseen, "ITEMS_AT_ONCE", 4)
+    items = np.array([[9.0], [8], [7], [6], [99], [99]])
+    # The last two are said to be short, so they would only turn up if they were scored.
+    lengths = np.array([9.0, 8, 7, 6, 1, 1])
+    seen = (np.array([0]), np.array([1]))
+    rows, found, scores = unseen._best_products(np.array([[1.0], [2]]), np.array([2, 3]), items, lengths, np.arange(6), seen)
+    assert (rows.tolist(), found.tolist(), scores.tolist()) == ([0, 0, 1, 1, 1], [0, 2, 0, 1, 2], [9, 7, 18, 16, 14])
