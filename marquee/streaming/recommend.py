@@ -8,8 +8,10 @@ mentions and reads and rewrites only the parts of the tables that can hold them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,24 +24,37 @@ from marquee.sources.events import parse_messages
 from marquee.sources.keyed import merge_keyed, read_keyed, read_matching, versions
 from marquee.streaming.ingest import DEFAULT_TRIGGER, event_stream
 
-#: Movies summed up in one task for one user.
-MOVIE_BLOCK = 1 << 16
-
-
-def _sum_block(ratings: pd.DataFrame) -> pd.DataFrame:
-    """The least-squares sums of one user over one block of movies."""
-    factors = np.stack(ratings["features"]).astype("float64")
-    times, total = ratings["times"].to_numpy("float64"), ratings["total"].to_numpy("float64")
-    return pd.DataFrame({"user_id": ratings["user_id"].iloc[:1], "square": [((factors * times[:, None]).T @ factors).ravel()],
-                         "right": [total @ factors], "times": [int(times.sum())]})
+VECTORS = pa.schema({"user_id": pa.int64(), "features": pa.list_(pa.float64())})
 
 
 def _solve(reg: float):
-    def run(sums: pd.DataFrame) -> pd.DataFrame:
-        right = np.sum(np.stack(sums["right"]), axis=0)
-        square = np.sum(np.stack(sums["square"]), axis=0).reshape(len(right), -1)
-        vector = np.linalg.solve(square + reg * sums["times"].sum() * np.eye(len(right)), right)
-        return pd.DataFrame({"user_id": sums["user_id"].iloc[:1], "features": [vector]})
+    """Solve the least-squares problem of each user.  A user's rows follow each other, perhaps over several batches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user, square, right, count = None, 0, 0, 0
+        solved = []
+
+        def finish() -> None:
+            if user is not None:
+                solved.append({"user_id": user, "features": np.linalg.solve(square + reg * count * np.eye(len(right)), right)})
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            users, times, total = (batch.column(name).to_numpy() for name in ("user_id", "times", "total"))
+            factors = batch.column("features").flatten().to_numpy().reshape(len(users), -1).astype("float64")
+            ends = [*(np.flatnonzero(np.diff(users)) + 1), len(users)]
+            for start, end in zip([0, *ends], ends):
+                if users[start] != user:
+                    finish()
+                    user, square, right, count = users[start], 0, 0, 0
+                some, weights = factors[start:end], times[start:end]
+                square = square + (some * weights[:, None]).T @ some
+                right = right + total[start:end] @ some
+                count += weights.sum()
+            yield pa.RecordBatch.from_pylist(solved, VECTORS)
+            solved.clear()
+        finish()
+        yield pa.RecordBatch.from_pylist(solved, VECTORS)
     return run
 
 
@@ -48,12 +63,13 @@ def user_vectors(ratings: DataFrame, movie_factors: DataFrame, reg: float = 0.1)
 
     ``ratings`` has a row per ``user_id, movie`` with how many ``times`` the user rated the
     movie and the ``total`` of these ratings.  The penalty is ``reg`` times the number of ratings, as
-    in training.  Movies without factors don't count; users without others get no row."""
+    in training.  Movies without factors don't count; users without others get no row.
+
+    A task reads its users' ratings one after the other and keeps only the sums of one user."""
     ship_package(ratings.sparkSession)
-    known = ratings.join(movie_factors.select(F.col("id").alias("movie"), "features"), "movie")
-    sums = known.groupBy("user_id", F.floor(F.col("movie") / MOVIE_BLOCK).alias("block")).applyInPandas(
-        _sum_block, "user_id long, square array<double>, right array<double>, times long")
-    return sums.groupBy("user_id").applyInPandas(_solve(reg), "user_id long, features array<double>")
+    known = ratings.where("user_id is not null").join(movie_factors.select(F.col("id").alias("movie"), "features"), "movie").select(
+        F.col("user_id").cast("long"), "features", F.col("times").cast("double"), F.col("total").cast("double"))
+    return known.repartition("user_id").sortWithinPartitions("user_id").mapInArrow(_solve(reg), "user_id long, features array<double>")
 
 
 def sent_ratings(messages: DataFrame) -> DataFrame:
