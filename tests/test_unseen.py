@@ -107,3 +107,13 @@ def test_items_that_cannot_reach_a_list_are_not_scored(monkeypatch):
     seen = (np.array([0]), np.array([1]))
     rows, found, scores = unseen._best_products(np.array([[1.0], [2]]), np.array([2, 3]), items, lengths, np.arange(6), seen)
     assert (rows.tolist(), found.tolist(), scores.tolist()) == ([0, 0, 1, 1, 1], [0, 2, 0, 1, 2], [9, 7, 18, 16, 14])
+
+
+def test_groups_in_other_directions_are_not_scored(monkeypatch):
+    monkeypatch.setattr(unseen, "ITEMS_AT_ONCE", 2)
+    # All are equally long by their group's centre; the last is said to lie at its centre, so it would only turn up if it were scored.
+    items = np.array([[9.0, 0], [8, 0], [0, 9], [99, 9]])
+    centres, lengths = np.array([[8.5, 0], [0, 9]]), np.array([0.5, 0.5, 0, 0])
+    nothing = np.empty(0, int), np.empty(0, int)
+    rows, found, scores = unseen._best_products(np.array([[1.0, 0], [2, 0]]), np.array([1, 2]), items, lengths, np.arange(4), nothing, centres)
+    assert (rows.tolist(), found.tolist(), scores.tolist()) == ([0, 1, 1], [0, 0, 1], [9, 18, 16])
