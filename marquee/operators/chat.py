@@ -31,12 +31,12 @@ CONTEXT_HITS = 5
 
 def chat_hits(intents: DataFrame, index: DataFrame, limit: int = CONTEXT_HITS) -> DataFrame:
     """The first ``limit`` index hits for each request's retrieval query."""
-    from marquee.operators.retrieval import text_search
+    from marquee.operators.retrieval import search_texts_once
 
     q = (intents.where(F.col("search_query").isNotNull() & (F.col("search_query") != ""))
          .select("request_id", F.col("search_query").alias("query_text"),
                  F.lit(limit).alias("limit")))
-    return text_search(q, index, max_limit=limit)
+    return search_texts_once(q, index, max_limit=limit)
 
 
 def context_assemble(users: DataFrame, hits: DataFrame, movie_ctx: DataFrame) -> DataFrame:

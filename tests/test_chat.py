@@ -5,7 +5,8 @@ import os
 import pytest
 
 from marquee.operators import chat as ops
-from marquee.operators.chat import DEFAULT_RESPONSE, PROMPT_TEMPLATE
+from marquee.operators import retrieval
+from marquee.operators.chat import DEFAULT_RESPONSE, PROMPT_TEMPLATE, chat_hits
 from marquee.plans import chat
 from tests.frames import assert_matches_sql, duck
 
@@ -55,3 +56,15 @@ def test_prompt_template_can_be_chosen(spark):
     contexts = spark.createDataFrame([(1, "User ID: 5")], "request_id long, context string")
     got = ops.prompt_build(messages, contexts, "%2$s | 50%% | %1$s").orderBy("request_id").collect()
     assert [r.prompt for r in got] == ["User ID: 5 | 50% | 100% fun?", " | 50% | "]
+
+
+def test_equal_messages_are_searched_once(spark, monkeypatch):
+    searched, search = [], retrieval.text_search
+    monkeypatch.setattr(retrieval, "text_search", lambda texts, *rest: searched.append(texts.count()) or search(texts, *rest))
+    # Messages and movies are made up for the test.
+    asked = spark.createDataFrame([(1, "space war"), (2, "quiet drama"), (3, "space war")], "request_id long, search_query string")
+    movies = spark.createDataFrame([(1, "Space war", "Drama", None), (2, "Quiet", "Drama", None)], "movie_id long, title string, genres string, description string")
+    hits = {}
+    for r in chat_hits(asked, retrieval.movie_index(movies)).collect():
+        hits.setdefault(r.request_id, set()).add((r.rank, r.movie_id, r.score))
+    assert searched == [2] and len(hits) == 3 and hits[1] == hits[3]
