@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marquee.operators.rank import als_normalize
+from marquee.operators.rank import als_normalize, hybrid_scores, user_mean_vectors
 from marquee.plans import rank
 from tests.frames import assert_matches_sql, duck
 
@@ -38,3 +38,23 @@ def test_rank_by_range_equals_row_number_with_one_hot_group(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = {(r.g, r.m): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_mean_vectors_hold_one_row_per_user(spark):
+    # Made-up vectors: one is shorter, one lacks a value, one is empty and one has no value at all.
+    vecs = spark.createDataFrame([(1, [1.0, 2.0, 3.0]), (2, [3.0, None]), (3, []), (4, [None])], "movie_id long, vec array<float>")
+    liked = spark.createDataFrame([(1, 1), (1, 2), (2, 3), (3, 4), (4, 9), (5, 2), (5, 3)], "user_id long, movie_id long")
+    means = user_mean_vectors(liked, vecs, 3)
+    assert {r.user_id: r.user_vec for r in means.collect()} == {1: [2.0, 2.0, 3.0], 3: [None], 5: [3.0, None]}
+    assert "explode" not in means._jdf.queryExecution().toString()
+
+
+def test_rerank_without_any_vector_scores_by_model_and_genres(spark):
+    ratings = spark.createDataFrame([(1, 7, 5.0)], "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(7, "Drama|Comedy"), (8, "Drama")], "movie_id long, genres string")
+    vectors = spark.createDataFrame([(7, "enc-2", None)], "movie_id long, model_version string, embedding array<float>")
+    candidates = spark.createDataFrame([(1, 8, 0.5), (2, 8, None)], "user_id long, movie_id long, als_score double")
+    for rows in (vectors, vectors.limit(0)):
+        got = {r.user_id: (r.content_score, r.semantic_score, round(r.hybrid_score, 9))
+               for r in hybrid_scores(candidates, ratings, movies, rows).collect()}
+        assert got == {1: (0.5, 0.0, 0.525), 2: (0.0, 0.0, 0.25)}
