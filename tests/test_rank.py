@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marquee.operators.rank import als_normalize, hybrid_scores, user_mean_vectors
+from marquee.operators.rank import als_normalize, hybrid_scores, user_liked_genres, user_mean_vectors
 from marquee.plans import rank
 from tests.frames import assert_matches_sql, duck
 
@@ -58,3 +58,13 @@ def test_rerank_without_any_vector_scores_by_model_and_genres(spark):
         got = {r.user_id: (r.content_score, r.semantic_score, round(r.hybrid_score, 9))
                for r in hybrid_scores(candidates, ratings, movies, rows).collect()}
         assert got == {1: (0.5, 0.0, 0.525), 2: (0.0, 0.0, 0.25)}
+
+
+def test_liked_genres_hold_one_row_per_liked_movie(spark):
+    movies = spark.createDataFrame([(1, "Drama|Comedy"), (2, "Comedy| Drama|Comedy"), (3, None), (4, ""), (5, "Drama|Comedy")],
+                                   "movie_id long, genres string")
+    liked = spark.createDataFrame([(1, 1), (1, 2), (1, 5), (2, 3), (3, 4), (4, 9)], "user_id long, movie_id long")
+    genres = user_liked_genres(liked, movies)
+    got = {r.user_id: sorted(r.user_genres) for r in genres.collect()}
+    assert got == {1: [" Drama", "Comedy", "Drama"], 3: [""]}
+    assert "explode" not in genres._jdf.queryExecution().toString()
